@@ -78,3 +78,16 @@ def wall_time_from_epoch(seconds: str | Column) -> Column:
     return F.make_timestamp_ntz(
         F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), s.cast("decimal(38,6)"))
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 UTC to a UTC wall-clock ``timestamp_ntz``."""
+    t = _col(ts)
+    whole_minutes = (
+        F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86400)
+        + F.hour(t) * F.lit(3600)
+        + F.minute(t) * F.lit(60)
+    )
+    return whole_minutes * F.lit(1_000_000) + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast(
+        "bigint"
+    )
