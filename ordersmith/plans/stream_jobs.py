@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith import workspace
+from ordersmith.plans.feed_jobs import ORDER_FEED_INGEST_SQL
 from ordersmith.sources.catalog import read_table, table_path
 from ordersmith.streaming import feed_stream as fs
 
@@ -64,3 +65,7 @@ def order_feed_stream_status_counts(spark: SparkSession, root: str) -> DataFrame
     feed = fs.feed_file_stream(spark, _table_stream_path(root, "order_feed"))
     _run_to_end(fs.start_status_counts(feed, store))
     return fs.latest_counts(spark, store)
+
+
+# The streamed orders table equals the batch ingest of the same feed.
+ORDER_FEED_STREAM_INGEST_SQL = ORDER_FEED_INGEST_SQL
