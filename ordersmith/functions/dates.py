@@ -2,8 +2,8 @@
 
 Order dates are text in three forms: ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SS`` and the
 date alone (midnight).  Parsing is strict and never raises: anything else, including impossible
-calendar dates such as February 30, gives null.  Times are built as ``timestamp_ntz`` from
-their parts, so results do not depend on the session or machine time zone.
+calendar dates such as February 30, gives null.  Times are read as ``timestamp_ntz`` (a wall
+clock without zone), so results do not depend on the session or machine time zone.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
 DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -20,26 +20,13 @@ def _col(col: str | Column) -> Column:
 
 
 def parse_wall_time(col: str | Column) -> Column:
-    """Date-time text in one of the three accepted forms as ``timestamp_ntz``; null otherwise."""
-    c = _col(col)
+    """Date-time text in one of the three accepted forms as ``timestamp_ntz``; null otherwise.
 
-    def part(i: int, default: str | None = None) -> Column:
-        p = F.regexp_extract(c, DATE_TIME_PATTERN, i)
-        if default is not None:
-            p = F.coalesce(F.nullif(p, F.lit("")), F.lit(default))
-        return p
-
-    return F.when(
-        c.rlike(DATE_TIME_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            part(4, "0").cast("int"),
-            part(5, "0").cast("int"),
-            part(6, "0").cast("decimal(16,6)"),
-        ),
-    )
+    A strict pattern admits only the three forms; the cast to ``timestamp_ntz`` then rejects
+    impossible calendar values (February 30, hour 24) and reads no time zone.
+    """
+    c = _col(col)
+    return F.when(c.rlike(DATE_TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def leading_day(col: str | Column) -> Column:
