@@ -163,8 +163,8 @@ def orders_cleaned(spark: SparkSession, root: str, unknown_status: str = "UNKNOW
         "order_id",
         parse_wall_time("order_date").alias("order_ts"),
         "order_customer_id",
-        F.coalesce(standard_status("order_status"), F.lit(unknown_status)).alias("order_status"),
-    )
+        standard_status("order_status").alias("order_status"),
+    ).na.fill({"order_status": unknown_status})
 
 
 def orders_standard_columns(spark: SparkSession, root: str, source: str = "retail") -> DataFrame:
