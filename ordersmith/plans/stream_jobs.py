@@ -44,18 +44,21 @@ def _table_stream_path(root: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _run_to_end(query) -> None:
+def _run_to_end(*queries) -> None:
+    """Let each query consume everything available, then stop it."""
     try:
-        query.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
     finally:
-        query.stop()
+        for q in queries:
+            q.stop()
 
 
 def order_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The orders table kept up to date by streaming the whole feed in offset order."""
     store = fs.FeedStore(workspace.new_folder(spark, "order-feed-ingest-stream"))
     feed = fs.feed_file_stream(spark, _table_stream_path(root, "order_feed"))
-    _run_to_end(fs.start_orders_ingest(feed, store))
+    _run_to_end(*fs.start_orders_ingest(feed, store))
     return fs.current_orders(spark, store, read_table(spark, root, "retail_orders"))
 
 

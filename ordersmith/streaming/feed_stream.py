@@ -3,25 +3,22 @@
 The feed (``feed_offset``, ``arrived_at``, ``value``) is read in offset order, in micro-batches
 of any size: a Kafka topic in production, or files of consecutive offset ranges.
 
-Ingest keeps a durable message log next to the stored orders.  Each micro-batch, in
-``foreachBatch``:
-
-1. parses its lines, writing malformed ones to ``quarantine/batch_id=N``;
-2. keeps each message text once at its earliest arrival within the batch, and drops texts
-   already logged by earlier batches (a redelivery; offsets grow with arrival, so the logged
-   copy is the earlier one);
-3. writes what is left to ``messages/batch_id=N``.
-
-Batch ``N`` reads only batches before it and overwrites its own partition, so a batch replayed
-after a failure rewrites the same rows: nothing is lost or applied twice, and the checkpoint
-restarts the stream after the last committed offset.  The orders table is the stored orders
-upserted with the latest logged message per order, which is exactly what the batch ingest
-computes from the whole feed.
-
-Status counting keeps Spark's own streaming state: ``dropDuplicates`` on the text (the state
-is in the checkpoint, so a restart does not count a message twice) and a running count per
-order day and status; messages arriving days late still update their day.  Each batch writes
-the complete (small) result to ``counts/batch_id=N``.
+Ingest.  Valid messages are grouped by their text in a streaming aggregation that keeps the
+earliest copy (``min`` over a struct led by arrival and offset) in Spark's checkpointed state
+store.  In update mode every text seen in a micro-batch is emitted with its earliest copy, so a
+redelivery re-emits exactly the row logged before.  Each micro-batch writes what it emits to
+``messages/batch_id=N`` and its malformed lines (a second, stateless query) to
+``quarantine/batch_id=N``; a replayed batch overwrites its own partition with the same rows.
+Work per batch is proportional to the batch, and the checkpoint restarts the stream after the
+last committed offset: nothing is lost or applied twice.
+
+The orders table is the stored orders upserted with the latest logged message per order,
+exactly what the batch ingest computes from the whole feed.  :func:`compact_log` folds the log
+into a new base version so reads stop growing with the log.
+
+Status counting drops repeated texts with ``dropDuplicates`` (state in the checkpoint) and
+keeps a running count per order day and status; messages arriving days late still update
+their day.  Each batch writes the complete (small) result to ``counts/batch_id=N``.
 """
 
 from __future__ import annotations
@@ -33,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersmith.functions.text import standard_status
-from ordersmith.operators.feed import first_deliveries, latest_per_order, upsert_orders
-from ordersmith.sources.catalog import ORDER_FEED
+from ordersmith.operators.feed import latest_per_order, upsert_orders
+from ordersmith.sources.catalog import ORDER_FEED, RETAIL_ORDERS
 from ordersmith.sources.feed import parse_feed
 
 MESSAGE_SCHEMA = (
@@ -42,6 +39,7 @@ MESSAGE_SCHEMA = (
     "order_ts TIMESTAMP_NTZ, order_customer_id BIGINT, order_status STRING, order_date STRING, "
     "batch_id BIGINT"
 )
+ORDERS_SCHEMA = RETAIL_ORDERS
 COUNT_SCHEMA = "order_day DATE, order_status STRING, messages BIGINT, batch_id BIGINT"
 
 
@@ -67,6 +65,10 @@ class FeedStore:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/bases"
+
 
 def feed_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Parquet feed files under ``path`` as a stream, oldest files first."""
@@ -87,47 +89,92 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def logged_messages(spark: SparkSession, store: FeedStore, before_batch: int | None = None) -> DataFrame:
-    """Messages logged so far (optionally only by batches before ``before_batch``)."""
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages)
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
-    return log
-
-
-def _has_log(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, store: FeedStore) -> None:
-    """Log one micro-batch of the feed (see the module notes)."""
-    spark = batch.sparkSession
-    parsed = parse_feed(batch)
-    _write_batch_partition(parsed.quarantine, store.quarantine, batch_id)
-    firsts = first_deliveries(parsed.valid)
-    if _has_log(spark, store.messages):
-        earlier = logged_messages(spark, store, before_batch=batch_id).select("value")
-        firsts = firsts.join(earlier, "value", "left_anti")
-    _write_batch_partition(firsts, store.messages, batch_id)
-
-
-def start_orders_ingest(feed: DataFrame, store: FeedStore) -> StreamingQuery:
-    """Start the ingest stream; each micro-batch is logged by :func:`ingest_batch`."""
-    return (
-        feed.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, store))
-        .option("checkpointLocation", store.checkpoint)
+def earliest_copies(feed: DataFrame) -> DataFrame:
+    """Streaming: each valid message text with its earliest (arrival, offset) copy."""
+    valid = parse_feed(feed).valid
+    fields = ["arrived_at", "feed_offset", "order_id", "order_ts", "order_customer_id", "order_status", "order_date"]
+    first = valid.groupBy("value").agg(F.min(F.struct(*fields)).alias("_first"))
+    return first.select("value", *[F.col(f"_first.{c}").alias(c) for c in fields])
+
+
+def start_orders_ingest(feed: DataFrame, store: FeedStore) -> list[StreamingQuery]:
+    """Start the ingest: the message log (stateful) and the quarantine (stateless)."""
+    log = (
+        earliest_copies(feed)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: _write_batch_partition(df, store.messages, batch_id))
+        .option("checkpointLocation", f"{store.checkpoint}/messages")
+        .start()
+    )
+    quarantine = (
+        parse_feed(feed)
+        .quarantine.writeStream.foreachBatch(
+            lambda df, batch_id: _write_batch_partition(df, store.quarantine, batch_id)
+        )
+        .option("checkpointLocation", f"{store.checkpoint}/quarantine")
         .start()
     )
+    return [log, quarantine]
+
+
+def _bases(spark: SparkSession, store: FeedStore) -> list[int]:
+    """Batch ids up to which the log has been folded into a base version, oldest first."""
+    if not _exists(spark, store.bases):
+        return []
+    listing = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store.bases)
+    fs = listing.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(listing):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return sorted(done)
 
 
 def current_orders(spark: SparkSession, store: FeedStore, orders: DataFrame) -> DataFrame:
-    """The orders table as of the last logged batch."""
-    if not _has_log(spark, store.messages):
-        return upsert_orders(orders, orders.limit(0))
-    return upsert_orders(orders, latest_per_order(logged_messages(spark, store)))
+    """The orders table as of the last logged batch: the latest base version (or the stored
+    orders) upserted with the messages logged after it."""
+    bases = _bases(spark, store)
+    base = orders
+    log_filter = None
+    if bases:
+        base = spark.read.schema(ORDERS_SCHEMA).parquet(f"{store.bases}/upto={bases[-1]}")
+        log_filter = F.col("batch_id") > bases[-1]
+    if not _exists(spark, store.messages):
+        return upsert_orders(base, base.limit(0))
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages)
+    if log_filter is not None:
+        log = log.where(log_filter)
+    return upsert_orders(base, latest_per_order(log))
+
+
+def compact_log(spark: SparkSession, store: FeedStore, orders: DataFrame) -> int | None:
+    """Fold every logged batch into a new base version of the orders table.
+
+    The new base is written under ``bases/upto=N`` (N the last folded batch) and only counts
+    once its ``_SUCCESS`` marker exists, so readers keep the previous base until then.
+    Returns N, or None when nothing is logged yet.
+    """
+    if not _exists(spark, store.messages):
+        return None
+    last = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages).agg(F.max("batch_id")).first()[0]
+    if last is None or (last in _bases(spark, store)):
+        return last
+    bases = _bases(spark, store)
+    base = orders
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages).where(F.col("batch_id") <= last)
+    if bases:
+        base = spark.read.schema(ORDERS_SCHEMA).parquet(f"{store.bases}/upto={bases[-1]}")
+        log = log.where(F.col("batch_id") > bases[-1])
+    upsert_orders(base, latest_per_order(log)).write.mode("overwrite").parquet(f"{store.bases}/upto={last}")
+    return last
 
 
 def status_counts_stream(feed: DataFrame) -> DataFrame:
@@ -149,7 +196,7 @@ def start_status_counts(feed: DataFrame, store: FeedStore) -> StreamingQuery:
         status_counts_stream(feed)
         .writeStream.outputMode("complete")
         .foreachBatch(lambda df, batch_id: _write_batch_partition(df, store.counts, batch_id))
-        .option("checkpointLocation", store.checkpoint)
+        .option("checkpointLocation", f"{store.checkpoint}/counts")
         .start()
     )
 

@@ -39,15 +39,25 @@ def test_stream_ingest_in_small_batches_with_restart(spark, tables):
     def run(upto):
         for i, p in enumerate(chunk_paths[:upto]):
             spark.read.parquet(p).coalesce(1).write.mode("ignore").parquet(f"{staged}/c{i:03d}")
-        q = fs.start_orders_ingest(fs.feed_file_stream(spark, f"{staged}/*"), store)
-        q.processAllAvailable()
-        q.stop()
+        queries = fs.start_orders_ingest(fs.feed_file_stream(spark, f"{staged}/*"), store)
+        for q in queries:
+            q.processAllAvailable()
+        for q in queries:
+            q.stop()
 
     run(2)
+    assert fs.compact_log(spark, store, orders) is not None
+    run(4)
     run(5)
     run(5)
     got = fs.current_orders(spark, store, orders)
     assert_same_rows(got, tables, feed_jobs.ORDER_FEED_INGEST_SQL)
+    fs.compact_log(spark, store, orders)
+    assert_same_rows(fs.current_orders(spark, store, orders), tables, feed_jobs.ORDER_FEED_INGEST_SQL)
+    quarantined = spark.read.parquet(store.quarantine).count()
+    feed = read_table(spark, tables, "order_feed")
+    from ordersmith.sources.feed import parse_feed
+    assert quarantined == parse_feed(feed).quarantine.count()
 
 
 def test_stream_status_counts(spark, tables):
