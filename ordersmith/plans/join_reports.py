@@ -13,6 +13,7 @@ from ordersmith.operators.joins import (
     lines_of_months,
     orders_with_lines,
     orders_without_lines,
+    outer_join,
 )
 from ordersmith.sources.catalog import read_table
 
@@ -141,9 +142,13 @@ def customers_left_join_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every shopper with each of their orders; shoppers without orders padded with nulls."""
     shoppers = read_table(spark, root, "shoppers")
     orders = _orders(spark, root)
-    return shoppers.join(orders, shoppers["customer_id"] == orders["order_customer_id"], "left").select(
-        "customer_id", "customer_fname", "customer_lname", "order_id", "order_date", "order_status"
-    )
+    return outer_join(
+        shoppers.select("customer_id", "customer_fname", "customer_lname"),
+        "customer_id",
+        orders.select("order_customer_id", "order_id", "order_date", "order_status"),
+        "order_customer_id",
+        "left",
+    ).select("customer_id", "customer_fname", "customer_lname", "order_id", "order_date", "order_status")
 
 
 def customer_order_join_counts(spark: SparkSession, root: str) -> DataFrame:
