@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators.aggregates import describe_columns, first_row_per_group
+from ordersmith.operators.ranking import row_number_within
 from ordersmith.sources.catalog import read_table
 
 # Reference SQL (DuckDB) for the reports below, over views named after the tables.
@@ -130,15 +131,21 @@ def describe_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return describe_columns(_lines(spark, root))
 
 
-def order_items_ranked_within_order(spark: SparkSession, root: str) -> DataFrame:
-    """Each order's different lines numbered by falling subtotal (nulls last, ties by line id)."""
+def order_items_ranked_within_order(
+    spark: SparkSession, root: str, hot_rows: int = 100_000
+) -> DataFrame:
+    """Each order's different lines numbered by falling subtotal (nulls last, ties by line id).
+
+    Orders of up to ``hot_rows`` lines are numbered by a window per order; larger ones are
+    spread over several tasks (see ``ordersmith.operators.ranking``).
+    """
     lines = _lines(spark, root).select(
         "order_item_order_id", "order_item_id", "order_item_subtotal"
     ).distinct()
-    by_order = Window.partitionBy("order_item_order_id").orderBy(
-        F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id").asc()
+    order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id").asc()]
+    return row_number_within(lines, "order_item_order_id", order, "position", hot_rows).select(
+        "order_item_order_id", "order_item_id", "order_item_subtotal", "position"
     )
-    return lines.withColumn("position", F.row_number().over(by_order))
 
 
 def lines_above_subtotal(spark: SparkSession, root: str, threshold: float = 1000) -> DataFrame:

@@ -78,3 +78,19 @@ def test_shares_with_hot_order(spark, skewed):
 def test_items_inner_join_with_hot_order(spark, skewed):
     folder, rows = skewed
     assert join_reports.orders_items_inner(spark, folder).count() == len(rows)
+
+
+def test_ranking_spreads_hot_order_and_stays_exact(spark, skewed):
+    folder, rows = skewed
+    df = line_reports.order_items_ranked_within_order(spark, folder, hot_rows=1000)
+    got = {r.order_item_id: r.position for r in df.collect()}
+    by_order = defaultdict(list)
+    for line in set(rows):
+        by_order[line[1]].append(line)
+    expected = {}
+    for lines in by_order.values():
+        for pos, line in enumerate(sorted(lines, key=lambda r: (-r[4], r[0])), start=1):
+            expected[line[0]] = pos
+    assert got == expected
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Scan ExistingRDD" in plan
