@@ -1,15 +1,13 @@
 """Row numbers within groups that stay parallel when one group is huge.
 
 A window ``row_number() over (partition by g order by ...)`` sorts each group inside one task.
-Groups up to ``hot_rows`` rows are ranked that way.  Larger groups are range partitioned on
-(group, sort keys), so one group spreads over many tasks; each task numbers its rows per group,
-and every (group, range) is offset by the row counts of the same group's earlier ranges, a
-table with one row per (hot group, range).
+Groups up to ``hot_rows`` rows are ranked that way.  Rows of larger groups are cut into ranges
+of the (group, sort key) order; each (group, range) is numbered in its own task and offset by
+the row counts of the same group's earlier ranges, a table with one row per (hot group, range).
 
-Range bounds come from sampling, so two executions of the range exchange could draw different
-bounds.  The hot rows are therefore checkpointed with their range numbers into the session's
-shared checkpoint folder, and both the local numbering and the offsets read that one copy.
-Only rows of hot groups are written; without hot groups the checkpoint is empty.
+The cut points come from a sample chosen by a hash of the row (not at random) and are sorted
+and strided inside one scalar subquery, so a row's range number is a pure function of the row:
+every branch and every retry of the plan agrees on it, and nothing has to be materialised.
 """
 
 from __future__ import annotations
@@ -19,46 +17,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersmith.workspace import shared_root
-
 
 def row_number_within(
     df: DataFrame,
     group: str,
-    order: Sequence[Column],
+    keys: Sequence[Column],
     out: str = "position",
-    hot_rows: int = 100_000,
-    ranges: int | None = None,
+    hot_rows: int | None = 100_000,
+    ranges: int = 64,
+    sample_per_range: int = 100,
 ) -> DataFrame:
-    """``df`` with ``out``: 1-based position of each row within its ``group`` by ``order``."""
+    """``df`` with ``out``: 1-based position of each row within its ``group``.
+
+    Rows are ordered by ``keys`` ascending (nulls first); express a descending or nulls-last
+    order through the keys themselves (a negated value, a null flag before it).  With
+    ``hot_rows=None`` every group is numbered by the plain window (no hot-group handling).
+    """
+    order = [k.asc_nulls_first() for k in keys]
+    if hot_rows is None:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows"))
     sized = df.join(sizes, group)
+
     normal = sized.where(F.col("_group_rows") <= hot_rows).drop("_group_rows")
     ranked = normal.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
 
-    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared_root(df.sparkSession)
-    hot = (
-        sized.where(F.col("_group_rows") > hot_rows)
-        .drop("_group_rows")
-        .repartitionByRange(n, F.col(group).asc(), *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    in_range = Window.partitionBy(group, "_range")
-    local = hot.withColumn("_local", F.row_number().over(in_range.orderBy(*order))).withColumn(
-        "_range_rows", F.count(F.lit(1)).over(in_range)
+    hot = sized.where(F.col("_group_rows") > hot_rows).drop("_group_rows")
+    key = F.struct(F.col(group), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    # Keep about `sample_per_range` rows per range, picked by a hash of the row itself.
+    every = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / F.lit(ranges * sample_per_range)))
+    stride = hot.agg(every.cast("bigint")).scalar()
+    picked = hot.where(F.pmod(F.xxhash64(*df.columns), stride) == 0)
+    sample = picked.agg(F.sort_array(F.collect_list(key))).scalar()
+    with_sample = hot.withColumn("_sample", sample)
+    size = F.size("_sample")
+    cuts = [
+        F.try_element_at("_sample", (F.floor(size * F.lit(i) / F.lit(ranges)) + 1).cast("int"))
+        for i in range(1, ranges)
+    ]
+    range_number = sum((F.when(c <= key, 1).otherwise(0) for c in cuts[1:]), F.when(cuts[0] <= key, 1).otherwise(0))
+    tagged = with_sample.withColumn("_range", range_number).drop("_sample")
+
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
     )
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        local.select(group, "_range", "_range_rows")
-        .distinct()
+        tagged.groupBy(group, "_range")
+        .agg(F.count(F.lit(1)).alias("_range_rows"))
         .withColumn("_offset", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)))
         .drop("_range_rows")
     )
     hot_ranked = (
         local.join(offsets, [group, "_range"])
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_range", "_local", "_range_rows", "_offset")
+        .drop("_range", "_local", "_offset")
     )
     return ranked.unionByName(hot_ranked)

@@ -132,7 +132,7 @@ def describe_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_items_ranked_within_order(
-    spark: SparkSession, root: str, hot_rows: int = 100_000
+    spark: SparkSession, root: str, hot_rows: int | None = 100_000
 ) -> DataFrame:
     """Each order's different lines numbered by falling subtotal (nulls last, ties by line id).
 
@@ -142,8 +142,9 @@ def order_items_ranked_within_order(
     lines = _lines(spark, root).select(
         "order_item_order_id", "order_item_id", "order_item_subtotal"
     ).distinct()
-    order = [F.col("order_item_subtotal").desc_nulls_last(), F.col("order_item_id").asc()]
-    return row_number_within(lines, "order_item_order_id", order, "position", hot_rows).select(
+    subtotal = F.col("order_item_subtotal")
+    keys = [subtotal.isNull(), -subtotal, F.col("order_item_id")]
+    return row_number_within(lines, "order_item_order_id", keys, "position", hot_rows).select(
         "order_item_order_id", "order_item_id", "order_item_subtotal", "position"
     )
 

@@ -80,9 +80,10 @@ def test_items_inner_join_with_hot_order(spark, skewed):
     assert join_reports.orders_items_inner(spark, folder).count() == len(rows)
 
 
-def test_ranking_spreads_hot_order_and_stays_exact(spark, skewed):
+@pytest.mark.parametrize("hot_rows", [1000, 5])
+def test_ranking_spreads_hot_order_and_stays_exact(spark, skewed, hot_rows):
     folder, rows = skewed
-    df = line_reports.order_items_ranked_within_order(spark, folder, hot_rows=1000)
+    df = line_reports.order_items_ranked_within_order(spark, folder, hot_rows=hot_rows)
     got = {r.order_item_id: r.position for r in df.collect()}
     by_order = defaultdict(list)
     for line in set(rows):
@@ -92,5 +93,12 @@ def test_ranking_spreads_hot_order_and_stays_exact(spark, skewed):
         for pos, line in enumerate(sorted(lines, key=lambda r: (-r[4], r[0])), start=1):
             expected[line[0]] = pos
     assert got == expected
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Scan ExistingRDD" in plan
+    hot = df.where(F.col("order_item_order_id") == 7).select("position").collect()
+    assert sorted(r.position for r in hot) == list(range(1, len(hot) + 1))
+
+
+def test_ranking_all_orders_through_hot_path(spark, tables):
+    from tests.oracle import assert_same_rows
+
+    df = line_reports.order_items_ranked_within_order(spark, tables, hot_rows=1)
+    assert_same_rows(df, tables, line_reports.ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL)
