@@ -78,3 +78,19 @@ def epoch_micros(ts: str | Column) -> Column:
     return whole_minutes * F.lit(1_000_000) + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast(
         "bigint"
     )
+
+
+def wall_time_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text of a ``timestamp_ntz``, built from its fields.
+
+    ``date_format`` would pass through the session time zone, which moves wall times that fall
+    in a daylight-saving gap of that zone.
+    """
+    t = _col(ts)
+    return F.when(
+        t.isNotNull(),
+        F.format_string(
+            "%04d-%02d-%02d %02d:%02d:%02d",
+            F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t),
+        ),
+    )

@@ -14,6 +14,7 @@ from ordersmith.functions.dates import (
     leading_day,
     parse_wall_time,
     wall_time_from_epoch,
+    wall_time_text,
 )
 from ordersmith.sources.catalog import read_table
 
@@ -137,7 +138,7 @@ def order_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
             "order_id",
             "order_ts",
             "epoch_seconds",
-            F.date_format(back, "yyyy-MM-dd HH:mm:ss").alias("epoch_text"),
+            wall_time_text(back).alias("epoch_text"),
             back.alias("epoch_ts"),
         )
     )
