@@ -8,6 +8,5 @@ Every job is a DataFrame, Spark SQL or MLlib plan. Packages:
 - ``operators`` reusable DataFrame transformations: revenue, joins, sets, windows, tables, fraud
 - ``plans``     named jobs that bind the operators to a folder of shop tables
 - ``streaming`` Structured Streaming jobs over the order feed
+- ``workspace`` shared folders for files that jobs write and read back
 """
-
-__all__ = ["workspace"]

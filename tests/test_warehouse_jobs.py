@@ -1,6 +1,5 @@
 """Warehouse tables: loads, bucketing laws, versioned changes and a brute-force merge check."""
 
-import os
 import re
 import tempfile
 from collections import Counter, defaultdict
