@@ -63,3 +63,23 @@ def test_stream_ingest_in_small_batches_with_restart(spark, tables):
 def test_stream_status_counts(spark, tables):
     df = stream_jobs.order_feed_stream_status_counts(spark, tables)
     assert_same_rows(df, tables, stream_jobs.ORDER_FEED_STREAM_STATUS_COUNTS_SQL)
+
+
+def test_status_counts_across_restarts(spark, tables):
+    src = tempfile.mkdtemp(prefix="feed-chunks-")
+    staged = tempfile.mkdtemp(prefix="feed-live-")
+    chunk_paths = _chunk_feed(spark, tables, src, 4)
+    store = fs.FeedStore(tempfile.mkdtemp(prefix="feed-counts-") + "/s")
+
+    def run(upto):
+        for i, p in enumerate(chunk_paths[:upto]):
+            spark.read.parquet(p).coalesce(1).write.mode("ignore").parquet(f"{staged}/c{i:03d}")
+        q = fs.start_status_counts(fs.feed_file_stream(spark, f"{staged}/*"), store)
+        q.processAllAvailable()
+        q.stop()
+
+    run(1)
+    run(3)
+    run(4)
+    run(4)
+    assert_same_rows(fs.latest_counts(spark, store), tables, stream_jobs.ORDER_FEED_STREAM_STATUS_COUNTS_SQL)
