@@ -68,9 +68,19 @@ def pca_features(cards: DataFrame, k: int = 28, features: list[str] = CARD_FEATU
 
 @dataclass(frozen=True)
 class ScoredHoldout:
+    """Held-out scores, the fitted model, and the held-out area under the PR curve (lazy)."""
+
     scores: DataFrame
     model: PipelineModel
 
+    @property
+    def held_out_auprc(self) -> DataFrame:
+        return auprc(self.scores, "score")
+
+    @property
+    def held_out_fraud_share(self) -> DataFrame:
+        return self.scores.agg(F.avg(F.col("class").cast("double")).alias("fraud_share"))
+
 
 def train_and_score(cards: DataFrame, label: str = "class") -> ScoredHoldout:
     """Fit a class-weighted logistic regression on training rows and score the held-out rows.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.operators import fraud
 from ordersmith.sources.catalog import read_table
 
+log = logging.getLogger(__name__)
+
 # Reference SQL (DuckDB) for the jobs below, over views named after the tables.
 FRAUD_CLASS_BALANCE_SQL = """
 SELECT class, COUNT(*) AS txn_count, COUNT(*) / SUM(COUNT(*)) OVER () AS share
@@ -83,8 +87,16 @@ def fraud_pca_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_score(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out payments scored by a classifier trained on the other payments."""
-    return fraud.train_and_score(_cards(spark, root)).scores
+    """Held-out payments scored by a classifier trained on the other payments.
+
+    The held-out area under the precision-recall curve is logged next to the held-out fraud
+    share, the value a useless model would reach.
+    """
+    result = fraud.train_and_score(_cards(spark, root))
+    area = result.held_out_auprc.first()[0]
+    share = result.held_out_fraud_share.first()[0]
+    log.info("fraud model: held-out AUPRC %s, held-out fraud share %s", area, share)
+    return result.scores
 
 
 def fraud_pr_curve(spark: SparkSession, root: str, score: str = "amount") -> DataFrame:
