@@ -2,7 +2,7 @@
 
 Reading with a declared schema (rather than trusting each file footer) pins column types
 across files, lets Spark prune columns and push filters into the Parquet scan, and fails
-fast when a file drifts from the contract.
+fast when a file drifts from its declared types.
 """
 
 from __future__ import annotations
