@@ -52,6 +52,12 @@ SELECT order_id, d AS order_day,
 FROM (SELECT *, {_DAY} AS d, {_TS} AS ts FROM retail_orders)
 """
 
+ORDER_AGE_DAYS_SQL = f"""
+SELECT order_id, d AS order_day, CAST(now() AT TIME ZONE 'UTC' AS DATE) AS run_date,
+  CAST(date_diff('day', d, CAST(now() AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS age_days
+FROM (SELECT *, {_DAY} AS d FROM retail_orders)
+"""
+
 ORDER_EPOCH_SECONDS_SQL = f"""
 SELECT order_id, ts AS order_ts, CAST(floor(epoch(ts)) AS BIGINT) AS epoch_seconds,
   strftime(ts, '%Y-%m-%d %H:%M:%S') AS epoch_text, ts AS epoch_ts

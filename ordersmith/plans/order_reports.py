@@ -97,6 +97,16 @@ SELECT order_id, substr(order_status, 1, 3) AS status_head,
 FROM retail_orders
 """
 
+ORDERS_TO_JSON_LINES_SQL = """
+SELECT '{' || concat_ws(',',
+    CASE WHEN order_id IS NOT NULL THEN '"order_id":' || order_id END,
+    CASE WHEN order_date IS NOT NULL THEN '"order_date":' || CAST(to_json(order_date) AS VARCHAR) END,
+    CASE WHEN order_customer_id IS NOT NULL THEN '"order_customer_id":' || order_customer_id END,
+    CASE WHEN order_status IS NOT NULL THEN '"order_status":' || CAST(to_json(order_status) AS VARCHAR) END
+  ) || '}' AS json
+FROM retail_orders
+"""
+
 
 def order_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Number of different order rows per status, grouped exactly as stored (null is a group)."""

@@ -23,6 +23,8 @@ CASES = {
     "order_status_actions": (orr.order_status_actions, orr.ORDER_STATUS_ACTIONS_SQL, False),
     "order_status_flags": (orr.order_status_flags, orr.ORDER_STATUS_FLAGS_SQL, False),
     "order_text_slices": (orr.order_text_slices, orr.ORDER_TEXT_SLICES_SQL, False),
+    "orders_to_json_lines": (orr.orders_to_json_lines, orr.ORDERS_TO_JSON_LINES_SQL, False),
+    "order_age_days": (cal.order_age_days, cal.ORDER_AGE_DAYS_SQL, False),
     "order_line_count": (lr.order_line_count, lr.ORDER_LINE_COUNT_SQL, False),
     "min_subtotal_per_order": (lr.min_subtotal_per_order, lr.MIN_SUBTOTAL_PER_ORDER_SQL, False),
     "cheapest_item_of_one_order": (lr.cheapest_item_of_one_order, lr.CHEAPEST_ITEM_OF_ONE_ORDER_SQL, False),
