@@ -160,3 +160,15 @@ def auprc(scored: DataFrame, score: str, label: str = "class") -> DataFrame:
     positives = F.max(F.col("tp"))
     area = F.sum((F.col("pos") * (F.col("precision") + prev_precision)) / F.lit(2.0))
     return curve.agg(F.when(positives > 0, area / positives).alias("auprc"))
+
+
+def rate_by_hour(cards: DataFrame, time_col: str = "txn_time", label: str = "class") -> DataFrame:
+    """Per hour of day: payments, frauds, fraud share, fraud amount and total amount."""
+    is_fraud = F.col(label) == 1
+    return cards.groupBy(F.hour(time_col).alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(is_fraud).alias("fraud_count"),
+        (F.count_if(is_fraud) / F.count(F.lit(1))).alias("fraud_share"),
+        F.sum(F.when(is_fraud, F.col("amount"))).alias("fraud_amount"),
+        F.sum("amount").alias("amount"),
+    )

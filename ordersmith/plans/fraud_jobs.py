@@ -107,3 +107,17 @@ def fraud_pr_curve(spark: SparkSession, root: str, score: str = "amount") -> Dat
 def fraud_auprc(spark: SparkSession, root: str, score: str = "amount") -> DataFrame:
     """Exact area under the precision-recall curve of a score column against the label."""
     return fraud.auprc(_cards(spark, root), score)
+
+
+FRAUD_RATE_BY_HOUR_SQL = """
+SELECT CAST(hour(txn_time) AS INTEGER) AS hour_of_day, COUNT(*) AS txn_count,
+  COUNT(*) FILTER (WHERE class = 1) AS fraud_count,
+  COUNT(*) FILTER (WHERE class = 1) / COUNT(*) AS fraud_share,
+  SUM(amount) FILTER (WHERE class = 1) AS fraud_amount, SUM(amount) AS amount
+FROM card_transactions GROUP BY hour(txn_time)
+"""
+
+
+def fraud_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, frauds, fraud share and amounts per hour of day (UTC wall clock)."""
+    return fraud.rate_by_hour(_cards(spark, root))

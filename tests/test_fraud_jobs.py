@@ -17,6 +17,7 @@ from tests.oracle import assert_same_rows
         (fj.fraud_cost_weights, fj.FRAUD_COST_WEIGHTS_SQL),
         (fj.fraud_pr_curve, fj.FRAUD_PR_CURVE_SQL),
         (fj.fraud_auprc, fj.FRAUD_AUPRC_SQL),
+        (fj.fraud_rate_by_hour, fj.FRAUD_RATE_BY_HOUR_SQL),
     ],
 )
 def test_fraud_job_matches_sql(spark, tables, fn, sql):
