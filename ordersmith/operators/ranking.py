@@ -8,6 +8,9 @@ the row counts of the same group's earlier ranges, a table with one row per (hot
 The cut points come from a sample chosen by a hash of the row (not at random) and are sorted
 and strided inside one scalar subquery, so a row's range number is a pure function of the row:
 every branch and every retry of the plan agrees on it, and nothing has to be materialised.
+
+Building the frame runs one aggregation job (rows per group) to see whether any group is
+hot; when none is, the plain window is returned.
 """
 
 from __future__ import annotations
@@ -34,13 +37,17 @@ def row_number_within(
     ``hot_rows=None`` every group is numbered by the plain window (no hot-group handling).
     """
     order = [k.asc_nulls_first() for k in keys]
+    plain = Window.partitionBy(group).orderBy(*order)
     if hot_rows is None:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        return df.withColumn(out, F.row_number().over(plain))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows"))
+    # One small aggregation job decides the plan: without hot groups the plain window is used.
+    if sizes.where(F.col("_group_rows") > hot_rows).isEmpty():
+        return df.withColumn(out, F.row_number().over(plain))
     sized = df.join(sizes, group)
 
     normal = sized.where(F.col("_group_rows") <= hot_rows).drop("_group_rows")
-    ranked = normal.withColumn(out, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    ranked = normal.withColumn(out, F.row_number().over(plain))
 
     hot = sized.where(F.col("_group_rows") > hot_rows).drop("_group_rows")
     key = F.struct(F.col(group), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
