@@ -7,22 +7,25 @@ Ingest.  Valid messages are grouped by their text in a streaming aggregation tha
 earliest copy (``min`` over a struct led by arrival and offset) in Spark's checkpointed state
 store.  In update mode every text seen in a micro-batch is emitted with its earliest copy, so a
 redelivery re-emits exactly the row logged before.  Each micro-batch writes what it emits to
-``messages/batch_id=N`` and its malformed lines (a second, stateless query) to
-``quarantine/batch_id=N``; a replayed batch overwrites its own partition with the same rows.
-Work per batch is proportional to the batch, and the checkpoint restarts the stream after the
-last committed offset: nothing is lost or applied twice.
+``messages/batch_id=N/attempt=<id>`` and its malformed lines (a second, stateless query) to
+``quarantine/batch_id=N/attempt=<id>``.  Nothing is overwritten or deleted: a batch replayed
+after a failure writes a new attempt with the same rows, and readers take one committed
+attempt per batch.  Work per batch is proportional to the batch, and the checkpoint restarts
+the stream after the last committed offset: nothing is lost or applied twice.
 
 The orders table is the stored orders upserted with the latest logged message per order,
 exactly what the batch ingest computes from the whole feed.  :func:`compact_log` folds the log
-into a new base version so reads stop growing with the log.
+into a new base version (a new folder) so reads stop growing with the log.
 
 Status counting drops repeated texts with ``dropDuplicates`` (state in the checkpoint) and
 keeps a running count per order day and status; messages arriving days late still update
-their day.  Each batch writes the complete (small) result to ``counts/batch_id=N``.
+their day.  Each batch writes the complete (small) result as a new attempt under
+``counts/batch_id=N``.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +40,14 @@ from ordersmith.sources.feed import parse_feed
 MESSAGE_SCHEMA = (
     "value STRING, arrived_at TIMESTAMP_NTZ, feed_offset BIGINT, order_id BIGINT, "
     "order_ts TIMESTAMP_NTZ, order_customer_id BIGINT, order_status STRING, order_date STRING, "
-    "batch_id BIGINT"
+    "batch_id BIGINT, attempt STRING"
+)
+QUARANTINE_SCHEMA = (
+    "feed_offset BIGINT, arrived_at TIMESTAMP_NTZ, value STRING, reason STRING, "
+    "batch_id BIGINT, attempt STRING"
 )
 ORDERS_SCHEMA = RETAIL_ORDERS
-COUNT_SCHEMA = "order_day DATE, order_status STRING, messages BIGINT, batch_id BIGINT"
+COUNT_SCHEMA = "order_day DATE, order_status STRING, messages BIGINT, batch_id BIGINT, attempt STRING"
 
 
 @dataclass(frozen=True)
@@ -79,23 +86,69 @@ def feed_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     )
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one attempt of a micro-batch into a new folder (never over an earlier one)."""
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _fs(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _fs(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """(value after ``prefix``, full path) of the sub-folders of ``path`` named ``prefix...``."""
+    hadoop_path, fs = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    out = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append((name[len(prefix):], status.getPath().toString()))
+    return out
+
+
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> folder of one committed attempt (folder metadata only, listed on the driver).
+
+    Every committed attempt of a batch holds the same rows, so the first by name is taken.
+    """
+    batches = {}
+    for batch, batch_path in _children(spark, path, "batch_id="):
+        attempts = sorted(
+            attempt_path
+            for _, attempt_path in _children(spark, batch_path, "attempt=")
+            if _exists(spark, f"{attempt_path}/_SUCCESS")
+        )
+        if attempts:
+            batches[int(batch)] = attempts[0]
+    return batches
+
+
+def read_batches(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    after: int | None = None,
+    upto: int | None = None,
+) -> DataFrame:
+    """Rows of one committed attempt per batch, optionally only batches in (after, upto]."""
+    chosen = [
+        p
+        for b, p in sorted(committed_batches(spark, path).items())
+        if (after is None or b > after) and (upto is None or b <= upto)
+    ]
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*chosen)
+
+
 def earliest_copies(feed: DataFrame) -> DataFrame:
     """Streaming: each valid message text with its earliest (arrival, offset) copy."""
     valid = parse_feed(feed).valid
@@ -109,14 +162,14 @@ def start_orders_ingest(feed: DataFrame, store: FeedStore) -> list[StreamingQuer
     log = (
         earliest_copies(feed)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch_partition(df, store.messages, batch_id))
+        .foreachBatch(lambda df, batch_id: _write_attempt(df, store.messages, batch_id))
         .option("checkpointLocation", f"{store.checkpoint}/messages")
         .start()
     )
     quarantine = (
         parse_feed(feed)
         .quarantine.writeStream.foreachBatch(
-            lambda df, batch_id: _write_batch_partition(df, store.quarantine, batch_id)
+            lambda df, batch_id: _write_attempt(df, store.quarantine, batch_id)
         )
         .option("checkpointLocation", f"{store.checkpoint}/quarantine")
         .start()
@@ -124,56 +177,44 @@ def start_orders_ingest(feed: DataFrame, store: FeedStore) -> list[StreamingQuer
     return [log, quarantine]
 
 
-def _bases(spark: SparkSession, store: FeedStore) -> list[int]:
-    """Batch ids up to which the log has been folded into a base version, oldest first."""
-    if not _exists(spark, store.bases):
-        return []
-    listing = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store.bases)
-    fs = listing.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(listing):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return sorted(done)
+def _latest_base(spark: SparkSession, store: FeedStore) -> tuple[int, str] | None:
+    """(last folded batch, folder) of the newest committed base version, if any."""
+    done = [
+        (int(upto.split("-", 1)[0]), p)
+        for upto, p in _children(spark, store.bases, "upto=")
+        if _exists(spark, f"{p}/_SUCCESS")
+    ]
+    return max(done) if done else None
 
 
 def current_orders(spark: SparkSession, store: FeedStore, orders: DataFrame) -> DataFrame:
-    """The orders table as of the last logged batch: the latest base version (or the stored
+    """The orders table as of the last logged batch: the newest base version (or the stored
     orders) upserted with the messages logged after it."""
-    bases = _bases(spark, store)
-    base = orders
-    log_filter = None
-    if bases:
-        base = spark.read.schema(ORDERS_SCHEMA).parquet(f"{store.bases}/upto={bases[-1]}")
-        log_filter = F.col("batch_id") > bases[-1]
-    if not _exists(spark, store.messages):
-        return upsert_orders(base, base.limit(0))
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages)
-    if log_filter is not None:
-        log = log.where(log_filter)
+    latest = _latest_base(spark, store)
+    base, after = orders, None
+    if latest is not None:
+        after, folder = latest
+        base = spark.read.schema(ORDERS_SCHEMA).parquet(folder)
+    log = read_batches(spark, store.messages, MESSAGE_SCHEMA, after=after)
     return upsert_orders(base, latest_per_order(log))
 
 
 def compact_log(spark: SparkSession, store: FeedStore, orders: DataFrame) -> int | None:
     """Fold every logged batch into a new base version of the orders table.
 
-    The new base is written under ``bases/upto=N`` (N the last folded batch) and only counts
-    once its ``_SUCCESS`` marker exists, so readers keep the previous base until then.
-    Returns N, or None when nothing is logged yet.
+    The base is written to a new folder ``bases/upto=N-<id>`` (N the last folded batch) and
+    counts only once committed, so readers keep the previous base until then.  Returns N, or
+    None when nothing is logged yet.
     """
-    if not _exists(spark, store.messages):
+    batches = committed_batches(spark, store.messages)
+    if not batches:
         return None
-    last = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages).agg(F.max("batch_id")).first()[0]
-    if last is None or (last in _bases(spark, store)):
-        return last
-    bases = _bases(spark, store)
-    base = orders
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages).where(F.col("batch_id") <= last)
-    if bases:
-        base = spark.read.schema(ORDERS_SCHEMA).parquet(f"{store.bases}/upto={bases[-1]}")
-        log = log.where(F.col("batch_id") > bases[-1])
-    upsert_orders(base, latest_per_order(log)).write.mode("overwrite").parquet(f"{store.bases}/upto={last}")
+    last = max(batches)
+    latest = _latest_base(spark, store)
+    if latest is not None and latest[0] >= last:
+        return latest[0]
+    new_state = current_orders(spark, store, orders)
+    new_state.write.mode("errorifexists").parquet(f"{store.bases}/upto={last}-{uuid.uuid4().hex}")
     return last
 
 
@@ -195,14 +236,15 @@ def start_status_counts(feed: DataFrame, store: FeedStore) -> StreamingQuery:
     return (
         status_counts_stream(feed)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: _write_batch_partition(df, store.counts, batch_id))
+        .foreachBatch(lambda df, batch_id: _write_attempt(df, store.counts, batch_id))
         .option("checkpointLocation", f"{store.checkpoint}/counts")
         .start()
     )
 
 
 def latest_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """The counts written by the last completed batch."""
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(store.counts)
-    last = counts.agg(F.max("batch_id").alias("batch_id"))
-    return counts.join(F.broadcast(last), "batch_id").select("order_day", "order_status", "messages")
+    """The counts written by the last committed batch."""
+    batches = committed_batches(spark, store.counts)
+    last = max(batches) if batches else None
+    counts = read_batches(spark, store.counts, COUNT_SCHEMA, after=None if last is None else last - 1)
+    return counts.select("order_day", "order_status", "messages")

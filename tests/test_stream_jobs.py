@@ -54,7 +54,7 @@ def test_stream_ingest_in_small_batches_with_restart(spark, tables):
     assert_same_rows(got, tables, feed_jobs.ORDER_FEED_INGEST_SQL)
     fs.compact_log(spark, store, orders)
     assert_same_rows(fs.current_orders(spark, store, orders), tables, feed_jobs.ORDER_FEED_INGEST_SQL)
-    quarantined = spark.read.parquet(store.quarantine).count()
+    quarantined = fs.read_batches(spark, store.quarantine, fs.QUARANTINE_SCHEMA).count()
     feed = read_table(spark, tables, "order_feed")
     from ordersmith.sources.feed import parse_feed
     assert quarantined == parse_feed(feed).quarantine.count()
@@ -83,3 +83,14 @@ def test_status_counts_across_restarts(spark, tables):
     run(4)
     run(4)
     assert_same_rows(fs.latest_counts(spark, store), tables, stream_jobs.ORDER_FEED_STREAM_STATUS_COUNTS_SQL)
+
+
+def test_replayed_attempts_are_read_once(spark):
+    # Made-up batches for the test: batch 0 written twice (a replay), batch 1 once.
+    store = fs.FeedStore(tempfile.mkdtemp(prefix="attempts-") + "/s")
+    rows = spark.createDataFrame([("a", 1)], "value string, n int")
+    fs._write_attempt(rows, store.counts, 0)
+    fs._write_attempt(rows, store.counts, 0)
+    fs._write_attempt(rows.withColumn("n", rows.n + 1), store.counts, 1)
+    got = fs.read_batches(spark, store.counts, "value string, n int, batch_id bigint, attempt string")
+    assert sorted((r.batch_id, r.n) for r in got.collect()) == [(0, 1), (1, 2)]
