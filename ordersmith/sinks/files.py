@@ -94,7 +94,9 @@ def read_avro(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_month_partitions(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` into one folder per value of ``column``, replacing only the values present.
 
-    Dynamic partition overwrite keeps folders of values absent from ``df``.  The rebalance
+    This is the one writer that replaces existing data under the given ``path``: by definition
+    the folders of the values present in ``df`` are replaced (Spark's dynamic partition
+    overwrite); folders of values absent from ``df`` are kept untouched.  The rebalance
     hint lets adaptive execution split a month holding a large share of rows over several
     writer tasks and merge small months, so file sizes stay even.
     """
