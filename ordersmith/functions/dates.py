@@ -8,6 +8,8 @@ clock without zone), so results do not depend on the session or machine time zon
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,17 @@ DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
 DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
+MONTH_PATTERN = re.compile(r"^\d{4}-\d{2}$")
+
+
+def checked_month(month: str) -> str:
+    """``month`` if it is written ``YYYY-MM``; a prefix filter on such a month equals a test on
+    the first seven characters of the date text."""
+    if not MONTH_PATTERN.match(month):
+        raise ValueError(f"month must be written YYYY-MM, got {month!r}")
+    return month
+
+
 def _col(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

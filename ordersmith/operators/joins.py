@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.functions.dates import month_text
+from ordersmith.functions.dates import checked_month, month_text
 
 
 def unmatched(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
@@ -105,7 +105,7 @@ def orders_in_months(orders: DataFrame, months: list[str]) -> DataFrame:
     """Order ids placed in one of ``months`` ('YYYY-MM'), one row per (order, month)."""
     cond = None
     for m in months:
-        c = F.col("order_date").startswith(m)
+        c = F.col("order_date").startswith(checked_month(m))
         cond = c if cond is None else (cond | c)
     return (
         orders.where(cond)

@@ -15,6 +15,7 @@ from ordersmith.operators.joins import (
     orders_without_lines,
     outer_join,
 )
+from ordersmith.functions.dates import checked_month
 from ordersmith.sources.catalog import read_table
 
 # Reference SQL (DuckDB) for the reports below, over views named after the tables.
@@ -134,7 +135,7 @@ def customers_without_orders(spark: SparkSession, root: str, month: str | None =
     """Shoppers who placed no order (in ``month`` 'YYYY-MM' when given), all columns."""
     orders = _orders(spark, root)
     if month is not None:
-        orders = orders.where(F.col("order_date").startswith(month))
+        orders = orders.where(F.col("order_date").startswith(checked_month(month)))
     return anti_customers(read_table(spark, root, "shoppers"), orders)
 
 
@@ -158,7 +159,9 @@ def customer_order_join_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def items_of_month(spark: SparkSession, root: str, month: str = "2014-01") -> DataFrame:
     """Lines of orders placed in ``month`` (a semi join; each line once per line row)."""
-    orders = _orders(spark, root).where(F.col("order_date").startswith(month)).select("order_id")
+    orders = _orders(spark, root).where(F.col("order_date").startswith(checked_month(month))).select(
+        "order_id"
+    )
     lines = _lines(spark, root)
     return lines.join(orders, lines["order_item_order_id"] == orders["order_id"], "left_semi")
 

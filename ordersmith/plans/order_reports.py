@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith import workspace
-from ordersmith.functions.dates import leading_year, parse_wall_time
+from ordersmith.functions.dates import checked_month, leading_year, parse_wall_time
 from ordersmith.functions.text import FINISHED_STATUSES, standard_status, status_action
 from ordersmith.operators.orders import unique_orders, with_statuses
 from ordersmith.sources.catalog import read_table
@@ -135,7 +135,7 @@ def finished_orders_of_month(
     row groups of other months or statuses are skipped by their statistics.
     """
     orders = read_table(spark, root, "retail_orders")
-    return with_statuses(orders, statuses).where(F.col("order_date").startswith(month))
+    return with_statuses(orders, statuses).where(F.col("order_date").startswith(checked_month(month)))
 
 
 def orders_of_statuses(

@@ -61,3 +61,10 @@ def test_coalesce_gives_at_most_n_partitions_without_shuffle(spark, tables):
     assert df.rdd.getNumPartitions() <= 1
     assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
     assert df.count() == read_table(spark, tables, "order_lines").count()
+
+
+def test_month_parameter_is_checked(spark, tables):
+    import pytest
+
+    with pytest.raises(ValueError):
+        orr.finished_orders_of_month(spark, tables, month="2014-1")
