@@ -61,4 +61,4 @@ def first_theme(
 
 def decimal_price(col: str | Column) -> Column:
     """Price text as a decimal number; empty, 'N/A' and other non-numbers give null."""
-    return F.trim(_col(col)).try_cast("decimal(18,2)")
+    return F.trim(_col(col)).try_cast("decimal(38,10)")

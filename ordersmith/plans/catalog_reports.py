@@ -11,8 +11,8 @@ from ordersmith.sources.catalog import read_table
 # Reference SQL (DuckDB) for the reports below, over views named after the tables.
 _PRICED = """
 WITH p AS (
-  SELECT *, TRY_CAST(product_price AS DECIMAL(18,2)) AS dprice FROM products
-  WHERE TRY_CAST(product_price AS DECIMAL(18,2)) IS NOT NULL
+  SELECT *, TRY_CAST(trim(product_price) AS DECIMAL(38,10)) AS dprice FROM products
+  WHERE TRY_CAST(trim(product_price) AS DECIMAL(38,10)) IS NOT NULL
 )
 """
 PRODUCTS_BY_PRICE_SQL = _PRICED + """
