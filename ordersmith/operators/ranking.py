@@ -5,12 +5,12 @@ Groups up to ``hot_rows`` rows are ranked that way.  Rows of larger groups are c
 of the (group, sort key) order; each (group, range) is numbered in its own task and offset by
 the row counts of the same group's earlier ranges, a table with one row per (hot group, range).
 
-The cut points come from a sample chosen by a hash of the row (not at random) and are sorted
-and strided inside one scalar subquery, so a row's range number is a pure function of the row:
-every branch and every retry of the plan agrees on it, and nothing has to be materialised.
-
-Building the frame runs one aggregation job (rows per group) to see whether any group is
-hot; when none is, the plain window is returned.
+Building the frame runs one aggregation job (rows per group) that returns the hot groups and
+their sizes: at most ``total rows / hot_rows`` of them, and at most ``max_hot_groups`` are
+taken as a list (beyond that the groups are matched with a join instead).  Without hot groups
+the plain window is returned.  The cut points come from a sample chosen by a hash of the row
+(not at random), sorted and strided inside one scalar subquery, so a row's range number is a
+pure function of the row: every branch and every retry of the plan agrees on it.
 """
 
 from __future__ import annotations
@@ -21,6 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bisect(cuts: Sequence[Column], key: Column, lo: int = 0, hi: int | None = None) -> Column:
+    """How many of the sorted ``cuts`` are <= ``key``, as nested ``CASE`` expressions that test
+    about log2(len(cuts)) cut points per row (a missing cut point counts as above every key)."""
+    hi = len(cuts) if hi is None else hi
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(cuts[mid - 1] <= key, _bisect(cuts, key, mid, hi)).otherwise(_bisect(cuts, key, lo, mid - 1))
+
+
 def row_number_within(
     df: DataFrame,
     group: str,
@@ -29,6 +39,7 @@ def row_number_within(
     hot_rows: int | None = 100_000,
     ranges: int = 64,
     sample_per_range: int = 100,
+    max_hot_groups: int = 10_000,
 ) -> DataFrame:
     """``df`` with ``out``: 1-based position of each row within its ``group``.
 
@@ -41,29 +52,41 @@ def row_number_within(
     if hot_rows is None:
         return df.withColumn(out, F.row_number().over(plain))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows"))
-    # One small aggregation job decides the plan: without hot groups the plain window is used.
-    if sizes.where(F.col("_group_rows") > hot_rows).isEmpty():
+    hot_sizes = sizes.where(F.col("_group_rows") > hot_rows)
+    found = hot_sizes.limit(max_hot_groups + 1).collect()
+    if not found:
         return df.withColumn(out, F.row_number().over(plain))
-    sized = df.join(sizes, group)
 
-    normal = sized.where(F.col("_group_rows") <= hot_rows).drop("_group_rows")
+    if len(found) <= max_hot_groups:
+        is_hot = F.col(group).isin([r[0] for r in found])
+        normal = df.where(F.col(group).isNull() | ~is_hot)
+        hot = df.where(is_hot)
+        stride = F.lit(max(1, sum(r[1] for r in found) // (ranges * sample_per_range)))
+    else:
+        sized = df.join(sizes, group)
+        normal = sized.where(F.col("_group_rows") <= hot_rows).drop("_group_rows")
+        hot = sized.where(F.col("_group_rows") > hot_rows).drop("_group_rows")
+        every = F.greatest(F.lit(1), F.floor(F.sum("_group_rows") / F.lit(ranges * sample_per_range)))
+        stride = hot_sizes.agg(every.cast("bigint")).scalar()
     ranked = normal.withColumn(out, F.row_number().over(plain))
 
-    hot = sized.where(F.col("_group_rows") > hot_rows).drop("_group_rows")
     key = F.struct(F.col(group), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     # Keep about `sample_per_range` rows per range, picked by a hash of the row itself.
-    every = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / F.lit(ranges * sample_per_range)))
-    stride = hot.agg(every.cast("bigint")).scalar()
     picked = hot.where(F.pmod(F.xxhash64(*df.columns), stride) == 0)
-    sample = picked.agg(F.sort_array(F.collect_list(key))).scalar()
-    with_sample = hot.withColumn("_sample", sample)
-    size = F.size("_sample")
-    cuts = [
-        F.try_element_at("_sample", (F.floor(size * F.lit(i) / F.lit(ranges)) + 1).cast("int"))
-        for i in range(1, ranges)
-    ]
-    range_number = sum((F.when(c <= key, 1).otherwise(0) for c in cuts[1:]), F.when(cuts[0] <= key, 1).otherwise(0))
-    tagged = with_sample.withColumn("_range", range_number).drop("_sample")
+    sample = F.sort_array(F.collect_list(key))
+    size = F.size(sample)
+    # The scalar subquery returns only the ranges - 1 cut points (strided through the sorted
+    # sample); it is referenced once, and every row then makes that many comparisons.
+    cut_points = picked.agg(
+        F.array(
+            *[
+                F.try_element_at(sample, (F.floor(size * F.lit(i) / F.lit(ranges)) + 1).cast("int"))
+                for i in range(1, ranges)
+            ]
+        )
+    ).scalar()
+    cuts = [F.try_element_at("_cuts", F.lit(i)) for i in range(1, ranges)]
+    tagged = hot.withColumn("_cuts", cut_points).withColumn("_range", _bisect(cuts, key)).drop("_cuts")
 
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))

@@ -102,3 +102,19 @@ def test_ranking_all_orders_through_hot_path(spark, tables):
 
     df = line_reports.order_items_ranked_within_order(spark, tables, hot_rows=1)
     assert_same_rows(df, tables, line_reports.ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL)
+
+
+def test_ranking_with_many_hot_groups_uses_the_join_plan(spark, tables):
+    from ordersmith.operators.ranking import row_number_within
+    from ordersmith.sources.catalog import read_table
+    from tests.oracle import assert_same_rows
+
+    lines = read_table(spark, tables, "order_lines").select(
+        "order_item_order_id", "order_item_id", "order_item_subtotal"
+    ).distinct()
+    sub = F.col("order_item_subtotal")
+    df = row_number_within(
+        lines, "order_item_order_id", [sub.isNull(), -sub, F.col("order_item_id")], "position",
+        hot_rows=1, max_hot_groups=3,
+    ).select("order_item_order_id", "order_item_id", "order_item_subtotal", "position")
+    assert_same_rows(df, tables, line_reports.ORDER_ITEMS_RANKED_WITHIN_ORDER_SQL)
