@@ -17,11 +17,11 @@ def first_row_per_group(
     as a partial aggregate on the map side: a hot group reaches its reducer as one candidate
     row per map task instead of all its rows, and nothing is sorted.
     """
-    cols = list(columns) if columns is not None else [c for c in df.columns]
+    cols = list(columns) if columns is not None else df.columns
     payload = [F.col(c) for c in cols if c not in keys]
     ranked = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)], *payload)
     best = df.groupBy(*keys).agg(F.min(ranked).alias("_best"))
-    return best.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in cols if c not in keys]).select(*cols)
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
