@@ -138,11 +138,14 @@ def books_per_author(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_theme_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Books per theme label; a book's label is the first theme word its description contains."""
-    books = read_table(spark, root, "books").select("book_id", "description").distinct()
-    return books.groupBy(first_theme("description").alias("Themes")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    """Books per theme label; a book's label is the first theme word its description contains.
+
+    The label is computed where the description is read, so repeated book rows are removed on
+    (book id, label) and no description text crosses the shuffle.
+    """
+    books = read_table(spark, root, "books")
+    labelled = books.select("book_id", first_theme("description").alias("Themes")).distinct()
+    return labelled.groupBy("Themes").agg(F.count(F.lit(1)).alias("count"))
 
 
 def shopper_name_text(spark: SparkSession, root: str) -> DataFrame:
