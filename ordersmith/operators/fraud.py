@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.functions.dates import epoch_micros
+from ordersmith.functions.money import cents
 from ordersmith.operators.running import running_totals_descending
 from ordersmith.sources.catalog import CARD_FEATURES
 
@@ -172,3 +173,43 @@ def rate_by_hour(cards: DataFrame, time_col: str = "txn_time", label: str = "cla
         F.sum(F.when(is_fraud, F.col("amount"))).alias("fraud_amount"),
         F.sum("amount").alias("amount"),
     )
+
+
+def cost_threshold(
+    scored: DataFrame,
+    score: str = "score",
+    label: str = "class",
+    amount: str = "amount",
+    review_cost: float = 5.0,
+) -> DataFrame:
+    """The score threshold with the lowest cost of misjudged payments, as one row.
+
+    Flagging every payment that scores at least the threshold costs ``review_cost`` for each
+    flagged genuine payment and, for each fraud left unflagged, its amount (the review cost when
+    the amount is missing).  Candidate thresholds are the distinct scores; costs are exact
+    cents.  Columns: threshold, expected_cost, false_alarms, caught_frauds, missed_frauds.
+    """
+    review = cents(F.lit(float(review_cost)))
+    is_fraud = F.col(label) == 1
+    fraud_cost = F.when(is_fraud, F.coalesce(cents(F.col(amount)), review))
+    rows = scored.where(F.col(score).isNotNull())
+    per_score = rows.groupBy(F.col(score).cast("double").alias("threshold")).agg(
+        F.count_if(~is_fraud).alias("neg"),
+        F.count_if(is_fraud).alias("pos"),
+        F.coalesce(F.sum(fraud_cost), cents(F.lit(0))).alias("fraud_cost"),
+    )
+    all_frauds = rows.agg(F.count_if(is_fraud).alias("n")).scalar()
+    all_fraud_cost = rows.agg(F.coalesce(F.sum(fraud_cost), cents(F.lit(0))).alias("c")).scalar()
+    cum = running_totals_descending(per_score, "threshold", ["neg", "pos", "fraud_cost"])
+    cost = review * F.col("cum_neg") + (all_fraud_cost - F.col("cum_fraud_cost"))
+    return (
+        cum.select(
+            "threshold",
+            cost.cast("double").alias("expected_cost"),
+            F.col("cum_neg").alias("false_alarms"),
+            F.col("cum_pos").alias("caught_frauds"),
+            (all_frauds - F.col("cum_pos")).alias("missed_frauds"),
+        )
+        .orderBy(F.col("expected_cost").asc(), F.col("threshold").desc())
+        .limit(1)
+    )

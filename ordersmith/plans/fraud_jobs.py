@@ -121,3 +121,11 @@ FROM card_transactions GROUP BY hour(txn_time)
 def fraud_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Payments, frauds, fraud share and amounts per hour of day (UTC wall clock)."""
     return fraud.rate_by_hour(_cards(spark, root))
+
+
+def fraud_cost_threshold(spark: SparkSession, root: str, review_cost: float = 5.0) -> DataFrame:
+    """The score threshold of the held-out model scores with the lowest misjudgement cost."""
+    cards = _cards(spark, root)
+    scores = fraud.train_and_score(cards).scores
+    held = scores.join(cards.select("txn_id", "amount"), "txn_id")
+    return fraud.cost_threshold(held, review_cost=review_cost)

@@ -106,3 +106,35 @@ def test_fraud_score_runs_on_tables(spark, tables):
     df = fj.fraud_score(spark, tables)
     assert df.columns == ["txn_id", "class", "score"]
     assert df.where(F.col("txn_id") % 5 != 0).count() == 0
+
+
+def test_cost_threshold_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    # Made-up scored payments for the test: ties on scores, a missing amount among frauds.
+    rows = []
+    for i in range(400):
+        y = int(rng.random() < 0.1)
+        s = float(round(rng.random() * (1.5 if y else 1.0), 2))
+        amt = None if i == 7 else float(round(rng.gamma(2, 50), 2))
+        rows.append((i, y, s, amt))
+    rows.append((400, 1, 0.5, None))
+    df = spark.createDataFrame(rows, "txn_id bigint, class int, score double, amount double")
+    got = fraud.cost_threshold(df, review_cost=5.0).first()
+    best = None
+    for t in sorted({r[2] for r in rows}, reverse=True):
+        cost = 0.0
+        for _, y, s, a in rows:
+            if s >= t and y == 0:
+                cost += 5.0
+            if s < t and y == 1:
+                cost += 5.0 if a is None else a
+        key = (round(cost, 2), -t)
+        if best is None or key < best[0]:
+            best = (key, t, cost)
+    assert got.threshold == best[1]
+    assert abs(got.expected_cost - best[2]) < 1e-6
+
+
+def test_fraud_cost_threshold_runs_on_tables(spark, tables):
+    row = fj.fraud_cost_threshold(spark, tables).first()
+    assert row is None or row.expected_cost >= 0
