@@ -68,3 +68,10 @@ def test_month_parameter_is_checked(spark, tables):
 
     with pytest.raises(ValueError):
         orr.finished_orders_of_month(spark, tables, month="2014-1")
+
+
+def test_repartition_spreads_rows_evenly(spark, data_root):
+    df = lr.order_lines_repartition(spark, f"{data_root}/sf0.01", n=10)
+    sizes = df.rdd.glom().map(len).collect()
+    assert len(sizes) == 10
+    assert max(sizes) - min(sizes) <= 0.05 * (sum(sizes) / 10) + 10
