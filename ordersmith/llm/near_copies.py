@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersmith.llm.bloom import bloom_filter
 from ordersmith.llm.staging import stage
 from ordersmith.llm.word_scan import mix, scan_words, slices, text_bytes, windows
 
@@ -27,6 +28,8 @@ WIDTH = 5
 BANDS, ROWS = 32, 8
 BINS = BANDS * ROWS
 HUBS = 1024
+#: Of the filter that keeps the texts of most lone documents out of a shuffle.
+FILTER_BITS = 1 << 23
 PARITY = [f"p{i}" for i in range(32)]
 SKETCH = "n_shingles long, set_key binary, bands array<long>"
 
@@ -185,8 +188,11 @@ def near_copy_groups(
         dealt.join(shared.where("hub < last").select("bucket", "hub"), "bucket").distinct(), "buckets"
     )
     kept_sets = "shingles array<long>, " + ", ".join(f"{p} long" for p in PARITY)
+    meeting = stage(members.select("doc_id").distinct(), "meeting")
+    likely = bloom_filter(meeting.select(F.col("doc_id").alias("key")), 0.01, most_bits=FILTER_BITS)
     sets = stage(
-        rows.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        rows.where(likely.passes(F.col("doc_id")))
+        .join(meeting, "doc_id", "left_semi")
         .withColumn("set", F.arrow_udf(full_sets, kept_sets)("text"))
         .select("doc_id", "set.*"),
         "shingles",

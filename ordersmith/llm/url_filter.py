@@ -8,36 +8,15 @@ the answer is exact for each of them, in a few bits for each listed key.
 
 from __future__ import annotations
 
-import json
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.llm.bloom import BloomFilter, bloom_filter
 from ordersmith.llm.staging import stage
 
 
-class BloomFilter(NamedTuple):
-    level: int
-    bits: int
-    hashes: int
-    words: list[int]
-
-    def positions(self, key: Column) -> list[Column]:
-        """The bits that stand for a key."""
-        salted = (F.xxhash64(key, F.lit(self.level), F.lit(i)) for i in range(self.hashes))
-        return [F.pmod(x, F.lit(self.bits)) for x in salted]
-
-    def passes(self, key: Column) -> Column:
-        words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")
-        found = F.lit(True)
-        for at in self.positions(key):
-            word = F.get(words, F.shiftright(at, 6).cast("int"))
-            found &= F.getbit(word, at.bitwiseAND(F.lit(63)).cast("int")) == 1
-        return found
-
-
 class Cascade(NamedTuple):
     filters: list[BloomFilter]
 
@@ -49,24 +28,6 @@ class Cascade(NamedTuple):
         return listed
 
 
-def bloom_filter(keys: DataFrame, level: int, rate: float) -> BloomFilter:
-    """A filter of the column ``key`` that passes about ``rate`` of all other keys."""
-    n = keys.count()
-    hashes = max(1, round(-math.log2(rate)))
-    bits = 64 * max(1, math.ceil(n * hashes / math.log(2) / 64))
-    empty = BloomFilter(level, bits, hashes, [])
-    rows = (
-        keys.select(F.explode(F.array(*empty.positions(F.col("key")))).alias("at"))
-        .groupBy(F.shiftright("at", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits"))
-        .collect()
-    )
-    words = [0] * (bits // 64)
-    for row in rows:
-        words[row["word"]] = row["bits"]
-    return empty._replace(words=words)
-
-
 def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     """Both tables have the column ``key``; ``universe`` holds every key to be asked for.
 
@@ -76,11 +37,11 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> Cascade:
     n_listed, n_all = inside.count(), universe.count()
     if not n_listed:
         return Cascade([])
-    filters = [bloom_filter(inside, 0, min(0.5, n_listed / max(n_all, 1)))]
+    filters = [bloom_filter(inside, min(0.5, n_listed / max(n_all, 1)))]
     passing = universe.where(filters[0].passes(F.col("key"))).select("key").distinct()
     outside = stage(passing.join(inside, "key", "left_anti"), "passing")
     while not outside.isEmpty():
-        filters.append(bloom_filter(outside, len(filters), 0.5))
+        filters.append(bloom_filter(outside, 0.5, level=len(filters)))
         passing = stage(inside.where(filters[-1].passes(F.col("key"))), "passing")
         inside, outside = outside, passing
     return Cascade(filters)
