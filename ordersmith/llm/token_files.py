@@ -5,8 +5,9 @@ counts over the whole corpus.  A block holds whole documents and is decoded by i
 position of every ``STEP``-th id lets a reader start inside a block, and lets all those runs be
 decoded side by side through one table.
 
-A folder holds ``blocks`` (Parquet rows: start, doc_ids, n_tokens, payload, positions) in
-ascending start, and ``code`` (symbol, bits), from which the code follows.
+A folder holds ``blocks`` and ``code``.  The blocks (Parquet rows: start, doc_ids, n_tokens,
+payload, positions) lie in numbered parts, in ascending start from part to part and within each.
+The code follows from the bits of each symbol.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordersmith.llm.staging import stage
 from ordersmith.llm.tokens import library_memory
@@ -25,7 +27,7 @@ from ordersmith.llm.tokens import library_memory
 MOST_BITS = 16
 STEP = 256
 BLOCK_IDS = 1 << 18
-NUMBERED = "part int, doc_id long, start long, n_tokens int, ids array<int>"
+NUMBERED = "part int, doc_id long, start long, n_tokens int, ids binary"
 BLOCK = "part int, start long, doc_ids array<long>, n_tokens array<int>, payload binary, positions array<long>"
 
 
@@ -104,10 +106,26 @@ class Code:
         return ids.T.reshape(-1)[:n]
 
 
+def id_type(definition: str) -> str:
+    return "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def packed(lists: pa.Array, kind: str) -> pa.Array:
+    """Each list of ids as the bytes of its numbers."""
+    data = lists.values.to_numpy().astype(kind)
+    offsets = (lists.offsets.to_numpy() * data.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+
+
 def numbered_ids(
     documents: DataFrame, definition: str, end_id: int, id: str, text: str
 ) -> DataFrame:
-    """Ids of each document in ascending order of its id, with their place within a partition."""
+    """Ids of each document in ascending order of its id, with their place within a partition.
+
+    Ids are packed as unsigned integers of 16 bits, or of 32 if the vocabulary needs them.
+    """
+    kind = id_type(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, part, start = library_memory(definition), TaskContext.get().partitionId(), 0
@@ -124,7 +142,7 @@ def numbered_ids(
                         rows["doc_id"],
                         pa.array(starts),
                         pa.array(sizes.astype(np.int32)),
-                        ids,
+                        packed(ids, kind),
                     ],
                     names=["part", "doc_id", "start", "n_tokens", "ids"],
                 )
@@ -152,16 +170,27 @@ def write_token_files(
     text counts as empty, a null id comes first, rows with one id stay in the order of the table.
     An empty table gives files without rows.  Other columns are ignored.
     """
-    numbered = numbered_ids(documents, definition, end_id, id, text)
-    counts = numbered.select(F.explode("ids").alias("symbol")).groupBy("symbol").count().toPandas()
-    symbols = counts["symbol"].to_numpy(np.int64)
-    most = max(MOST_BITS, int(len(symbols)).bit_length())
-    bits = code_lengths(counts["count"].to_numpy(np.int64), most)
+    numbered, kind = numbered_ids(documents, definition, end_id, id, text), id_type(definition)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1, np.int64)
+        for batch in batches:
+            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), kind)
+            new = np.bincount(ids, minlength=len(counts))
+            new[: len(counts)] += counts
+            counts = new
+        symbols = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(symbols), pa.array(counts[symbols])], names=["symbol", "n"])
+
+    counts = numbered.select("ids").mapInArrow(count, "symbol long, n long").groupBy("symbol")
+    table = np.array(counts.agg(F.sum("n")).collect(), np.int64).reshape(-1, 2)
+    symbols = table[:, 0]
+    bits = code_lengths(table[:, 1], max(MOST_BITS, len(symbols).bit_length()))
     code = Code(symbols, bits)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_documents(batches):
-            payload, positions = code.encode(group["ids"])
+            payload, positions = code.encode(np.frombuffer(b"".join(group["ids"]), kind))
             yield pa.RecordBatch.from_pylist(
                 [
                     {
@@ -182,10 +211,9 @@ def write_token_files(
         .agg(F.sum("n_tokens").alias("size"))
         .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     )
-    blocks = stage(numbered.mapInArrow(encode, BLOCK), "token-blocks")
-    blocks = blocks.join(F.broadcast(bases), "part").withColumn("start", F.col("start") + F.col("base"))
-    blocks = blocks.drop("part", "base").repartitionByRange("start").sortWithinPartitions("start")
-    blocks.write.parquet(f"{folder}/blocks")
+    placed = numbered.join(F.broadcast(bases), "part").withColumn("start", F.col("start") + F.col("base"))
+    blocks = placed.select(*numbered.columns).mapInArrow(encode, BLOCK)
+    blocks.write.partitionBy("part").parquet(f"{folder}/blocks")
     spark = documents.sparkSession
     lengths = [(int(s), int(b)) for s, b in zip(symbols, bits, strict=True)]
     spark.createDataFrame(lengths, "symbol int, bits int").coalesce(1).write.parquet(f"{folder}/code")
@@ -208,27 +236,21 @@ def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     group: dict = {}
     size = 0
 
-    def closed() -> dict:
-        return group | {"ids": np.concatenate(group["ids"])}
-
     for batch in batches:
-        ids = batch["ids"]
-        ends, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-        columns = (batch[x].to_pylist() for x in ("part", "doc_id", "start"))
-        for i, (part, doc_id, start) in enumerate(zip(*columns, strict=True)):
-            n = int(ends[i + 1] - ends[i])
+        columns = (batch[x].to_pylist() for x in ("part", "doc_id", "start", "n_tokens", "ids"))
+        for part, doc_id, start, n, ids in zip(*columns, strict=True):
             follows = group and group["part"] == part and group["start"] + size == start
             if group and (not follows or size + n > BLOCK_IDS):
-                yield closed()
+                yield group
                 group = {}
             if not group:
                 group, size = {"part": part, "start": start, "doc_ids": [], "n_tokens": [], "ids": []}, 0
             group["doc_ids"].append(doc_id)
             group["n_tokens"].append(n)
-            group["ids"].append(values[ends[i] : ends[i + 1]].copy())
+            group["ids"].append(ids)
             size += n
     if group:
-        yield closed()
+        yield group
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,5 +276,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    blocks = spark.read.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks").drop("part")
     return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids array<int>")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
 import zlib
 from collections.abc import Callable
 
@@ -65,7 +66,7 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 class StretchMemory:
     """Encodes columns of texts; starts anew once it knows ``most`` stretches."""
 
-    def __init__(self, encode: Encoder, lower: bool = False, most: int = 2_000_000):
+    def __init__(self, encode: Encoder, lower: bool = False, most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.values = BYTE_VALUE[LOWER] if lower else BYTE_VALUE
         self.forget()
@@ -78,7 +79,7 @@ class StretchMemory:
 
     def texts(self, column: pa.Array, end: int | None = None) -> pa.Array:
         """list<int32> of ids per text, with the id ``end`` after each; a null counts as empty."""
-        parts = [self.part(x, [] if end is None else [end]) for x in slices(column)]
+        parts = [self.part(x, [] if end is None else [end]) for x in slices(column, 4 << 20)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def part(self, column: pa.Array, end: list[int]) -> pa.Array:
@@ -124,19 +125,32 @@ class StretchMemory:
 def library_memory(definition: str) -> StretchMemory:
     """For a tokenizer of the ``tokenizers`` library, given as the text of its JSON file.
 
-    Special tokens are neither added nor recognised in a text.
+    Special tokens are neither added nor recognised in a text.  Where the tokenizer drops white
+    space and case, plain words go straight to its model, which gives the same ids sooner.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    model = tokenizer.model
+    bare = tokenizer.encode(" Ab aB", add_special_tokens=False).ids == 2 * [
+        token.id for token in model.tokenize("ab")
+    ]
 
     def encode(stretches: list[str]) -> list[list[int]]:
-        ids = []
-        for at in range(0, len(stretches), 1000):
-            batch = stretches[at : at + 1000]
-            ids += [x.ids for x in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        return ids
-
-    return StretchMemory(encode)
+        words = [x.strip(" ") if bare else "" for x in stretches]
+        plain = [x.isascii() and x.isalpha() for x in words]
+        others = [x for x, known in zip(stretches, plain, strict=True) if not known]
+        rest = (
+            x.ids
+            for at in range(0, len(others), 1000)
+            for x in tokenizer.encode_batch_fast(others[at : at + 1000], add_special_tokens=False)
+        )
+        return [
+            [token.id for token in model.tokenize(x.lower())] if known else next(rest)
+            for x, known in zip(words, plain, strict=True)
+        ]
+
+    return StretchMemory(encode, lower=bare)
 
 
 @functools.lru_cache(maxsize=2)
