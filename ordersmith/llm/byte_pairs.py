@@ -37,7 +37,7 @@ class Merges:
         found = self.merged.get((left, right))
         if found is None:
             found = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-            if len(self.merged) < 1_000_000:
+            if len(self.merged) < 200_000:
                 self.merged[left, right] = found
         return found
 
@@ -125,8 +125,8 @@ def decode_ids(df: DataFrame, rank_lines: bytes, ids: str = "ids", out: str = "d
 
     def decode(lists: pa.Array) -> pa.Array:
         token = merges(rank_lines).tokens.__getitem__
-        return pa.array(
-            [None if x is None else b"".join(map(token, x)) for x in lists.to_pylist()], pa.binary()
-        )
+        ends, ids, known = lists.offsets.to_numpy(), lists.values.to_numpy(), lists.is_valid()
+        texts = (b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:], strict=True))
+        return pa.array([x if y else None for x, y in zip(texts, known.to_pylist(), strict=True)], pa.binary())
 
     return df.withColumn(out, F.arrow_udf(decode, "binary")(F.col(ids)))

@@ -130,8 +130,8 @@ def numbered_ids(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory, part, start = library_memory(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                rows = batch.slice(at, 2000)
+            for at in range(0, len(batch), 500):
+                rows = batch.slice(at, 500)
                 ids = memory.texts(rows["text"], end_id)
                 sizes = np.diff(ids.offsets.to_numpy()).astype(np.int64)
                 starts = start + np.cumsum(sizes) - sizes
@@ -175,10 +175,11 @@ def write_token_files(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), kind)
-            new = np.bincount(ids, minlength=len(counts))
-            new[: len(counts)] += counts
-            counts = new
+            for at in range(0, len(batch), 500):
+                ids = b"".join(batch["ids"].slice(at, 500).to_pylist())
+                new = np.bincount(np.frombuffer(ids, kind), minlength=len(counts))
+                new[: len(counts)] += counts
+                counts = new
         symbols = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(symbols), pa.array(counts[symbols])], names=["symbol", "n"])
 
@@ -236,7 +237,7 @@ def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     group: dict = {}
     size = 0
 
-    for batch in batches:
+    for batch in (x.slice(at, 500) for x in batches for at in range(0, len(x), 500)):
         columns = (batch[x].to_pylist() for x in ("part", "doc_id", "start", "n_tokens", "ids"))
         for part, doc_id, start, n, ids in zip(*columns, strict=True):
             follows = group and group["part"] == part and group["start"] + size == start

@@ -79,7 +79,7 @@ class StretchMemory:
 
     def texts(self, column: pa.Array, end: int | None = None) -> pa.Array:
         """list<int32> of ids per text, with the id ``end`` after each; a null counts as empty."""
-        parts = [self.part(x, [] if end is None else [end]) for x in slices(column, 4 << 20)]
+        parts = [self.part(x, [] if end is None else [end]) for x in slices(column, 1 << 20)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def part(self, column: pa.Array, end: list[int]) -> pa.Array:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-STRETCH = 1 << 20
+STRETCH = 1 << 17
 SLICE_BYTES = 8 << 20
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256)
