@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.llm.staging import stage
 from ordersmith.llm.word_scan import SPACE, mix, scan_words, slices, text_bytes, windows
 
 COUNTS = (
@@ -108,12 +109,14 @@ def frequent_lines(
         .agg(F.count("*").alias("found"))
         .where(F.col("found") > at_least)
     )
-    return (
+    frequent = (
         spread.join(sizes, "host")
         .where(F.col("found") > share * F.col("texts"))
         .groupBy("host")
         .agg(F.collect_list("line").alias("frequent"))
     )
+    # as a table of known size, Spark broadcasts it if it is small and so leaves the texts in place
+    return stage(frequent, "frequent-lines")
 
 
 def judge_documents(
