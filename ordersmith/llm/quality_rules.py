@@ -18,6 +18,7 @@ from ordersmith.llm.word_scan import SPACE, mix, scan_words, slices, text_bytes,
 COUNTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 )
+WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 VISIBLE = ~SPACE & ((np.arange(256) & 0xC0) != 0x80)
 
@@ -140,33 +141,23 @@ def judge_documents(
     frequent = frequent_lines(own, text, host, share, at_least).select(
         F.col("host").alias("_host"), F.col("frequent").alias("_frequent")
     )
-    clean = F.when(
-        F.col("_frequent").isNotNull(),
-        F.array_join(
-            F.filter(
-                text_lines(F.col(text)), lambda x: ~F.array_contains("_frequent", line_key(x))
-            ),
-            "\n",
-        ),
-    ).otherwise(F.col(text))
+    repeated = F.filter(
+        text_lines(F.col(text)),
+        lambda x: F.coalesce(F.array_contains("_frequent", line_key(x)), F.lit(False)),
+    )
+    others = F.filter(text_lines(F.col(text)), lambda x: ~F.array_contains("_frequent", line_key(x)))
     counted = (
         own.join(frequent, F.coalesce(F.col(host), F.lit("")) == F.col("_host"), "left")
-        .withColumn("clean_text", clean)
         .withColumn("_counts", F.arrow_udf(text_counts, COUNTS)(F.col(text)))
-        .withColumn("_words_left", F.arrow_udf(count_words, "long")(F.col("clean_text")))
-    )
-    failed = (F.col("_counts.n_words") < 50) | (
-        100 * F.col("_counts.n_repeat_words") > 50 * F.col("_counts.n_words")
+        .withColumn("_repeated", F.regexp_count(F.array_join(repeated, "\n"), F.lit(WORD)))
     )
+    clean = F.when(F.col("_frequent").isNotNull(), F.array_join(others, "\n")).otherwise(F.col(text))
+    words = F.col("_counts.n_words")
+    failed = (words < 50) | (100 * F.col("_counts.n_repeat_words") > 50 * words)
     return counted.select(
         *(own[c] for c in own.columns),
         "_counts.*",
-        "clean_text",
+        clean.alias("clean_text"),
         failed.alias("base_failed"),
-        (~failed & (F.col("_words_left") >= left * F.col("_counts.n_words"))).alias("kept"),
+        (~failed & (words - F.col("_repeated") >= left * words)).alias("kept"),
     )
-
-
-def count_words(texts: pa.Array) -> pa.Array:
-    counts = [np.diff(scan_words(*text_bytes(column)).bounds) for column in slices(texts)]
-    return pa.array(np.concatenate(counts) if counts else [], pa.int64())
