@@ -141,6 +141,8 @@ def judge_documents(
     frequent = frequent_lines(own, text, host, share, at_least).select(
         F.col("host").alias("_host"), F.col("frequent").alias("_frequent")
     )
+    # evaluated once, not again for a filter on the verdict
+    once = F.arrow_udf(text_counts, COUNTS).asNondeterministic()
     repeated = F.filter(
         text_lines(F.col(text)),
         lambda x: F.coalesce(F.array_contains("_frequent", line_key(x)), F.lit(False)),
@@ -148,7 +150,7 @@ def judge_documents(
     others = F.filter(text_lines(F.col(text)), lambda x: ~F.array_contains("_frequent", line_key(x)))
     counted = (
         own.join(frequent, F.coalesce(F.col(host), F.lit("")) == F.col("_host"), "left")
-        .withColumn("_counts", F.arrow_udf(text_counts, COUNTS)(F.col(text)))
+        .withColumn("_counts", once(F.col(text)))
         .withColumn("_repeated", F.regexp_count(F.array_join(repeated, "\n"), F.lit(WORD)))
     )
     clean = F.when(F.col("_frequent").isNotNull(), F.array_join(others, "\n")).otherwise(F.col(text))

@@ -277,5 +277,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    blocks = spark.read.parquet(f"{folder}/blocks").drop("part")
+    blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks").drop("part")
     return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids array<int>")
