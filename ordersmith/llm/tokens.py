@@ -159,7 +159,7 @@ def rank_memory(rank_lines: bytes, pattern: str) -> StretchMemory:
     encoding = tiktoken.Encoding(
         "ranks", pat_str=pattern, mergeable_ranks=read_ranks(rank_lines), special_tokens={}
     )
-    return StretchMemory(lambda stretches: [encoding.encode_ordinary(x) for x in stretches])
+    return StretchMemory(lambda stretches: [encoding.encode_ordinary(x) for x in stretches], most=300_000)
 
 
 def read_ranks(rank_lines: bytes) -> dict[bytes, int]:

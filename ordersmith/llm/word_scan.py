@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 STRETCH = 1 << 17
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256)
 LOWER[65:91] += 32
