@@ -13,11 +13,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?\z"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
-MONTH_PATTERN = re.compile(r"^\d{4}-\d{2}$")
+MONTH_PATTERN = re.compile(r"^\d{4}-\d{2}\Z")
 
 
 def checked_month(month: str) -> str:

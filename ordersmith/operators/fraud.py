@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.functions.dates import epoch_micros
+from ordersmith.functions.money import cents_sum
 from ordersmith.functions.money import cents
 from ordersmith.operators.running import running_totals_descending
 from ordersmith.sources.catalog import CARD_FEATURES
@@ -170,8 +171,8 @@ def rate_by_hour(cards: DataFrame, time_col: str = "txn_time", label: str = "cla
         F.count(F.lit(1)).alias("txn_count"),
         F.count_if(is_fraud).alias("fraud_count"),
         (F.count_if(is_fraud) / F.count(F.lit(1))).alias("fraud_share"),
-        F.sum(F.when(is_fraud, F.col("amount"))).alias("fraud_amount"),
-        F.sum("amount").alias("amount"),
+        cents_sum(F.when(is_fraud, F.col("amount"))).cast("double").alias("fraud_amount"),
+        cents_sum("amount").cast("double").alias("amount"),
     )
 
 

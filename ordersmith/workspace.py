@@ -2,12 +2,13 @@
 
 Jobs that must materialise data (round trips, table rewrites, checkpoints) write under the
 folder that the cluster names in ``spark.checkpoint.dir``: it is shared by every executor and
-survives the loss of any one of them.  Only a session that names no such folder (a local run
-or a test) gets a private temporary folder, which is then registered as its checkpoint folder.
+survives the loss of any one of them.  A local session that names no such folder gets a private
+temporary one, which is then registered as its checkpoint folder; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -22,6 +23,12 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|\Z)", master):
+        raise ValueError(
+            f"This job writes files for later steps, but the session on {master} names no shared "
+            "folder. Set spark.checkpoint.dir to one that all executors reach."
+        )
     local = tempfile.mkdtemp(prefix="ordersmith-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
