@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +44,17 @@ CONTAINERS = frozenset("article body div main section table ul ol dl td th block
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 MARK_WORDS = re.compile(r"[a-z]+")
+#: Comments and declarations, closed or not; scripts and styles are matched to be left as they are.
+UNSEEN = re.compile(
+    r"<(script|style)\b.*?(?:</\1|\Z)|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE
+)
+
+
+class Path(NamedTuple):
+    """Numbers of a path of tags, and of its part up to the innermost article or main element."""
+
+    number: int = 0
+    article: int = 0
 
 
 class TextNodes(HTMLParser):
@@ -50,9 +62,10 @@ class TextNodes(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, Path]] = []
         self.apart = 0
-        self.blocks: list[tuple[str, str]] = []
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.blocks: list[tuple[Path, str]] = []
         self.text: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,12 +77,22 @@ class TextNodes(HTMLParser):
         if tag not in VOID:
             apart = self.stands_apart(tag, attrs)
             self.apart += apart
-            self.open.append((tag, apart))
+            self.open.append((tag, apart, self.path_to(tag)))
+
+    def path(self) -> Path:
+        return self.open[-1][2] if self.open else Path()
+
+    def path_to(self, tag: str) -> Path:
+        above = self.path()
+        if tag in INLINE:
+            return above
+        number = self.numbers.setdefault((above.number, tag), len(self.numbers) + 1)
+        return Path(number, number if tag in ("article", "main") else above.article)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(name == tag for name, _ in self.open):
+        if any(name == tag for name, *_ in self.open):
             self.close_through(tag)
 
     def handle_data(self, data: str) -> None:
@@ -80,16 +103,18 @@ class TextNodes(HTMLParser):
         if tag in APART:
             return True
         if tag == "header":
-            return not any(name in ("article", "main") for name, _ in self.open)
-        if tag in ("html", "body", "main", "article"):
+            return not self.path().article
+        if tag in ("html", "body", "main"):
             return False
-        marks = (v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        marks = [v.lower() for k, v in attrs if v and k in ("class", "id", "role")]
+        if tag == "article":  # a reader's comment may be one, but "comments-open" marks a post
+            return any(not AROUND.isdisjoint(v.split()) for v in marks)
         return any(not AROUND.isdisjoint(MARK_WORDS.findall(v)) for v in marks)
 
     def end_implied(self, tag: str) -> None:
         """Close elements whose end tag may be left out before ``tag``."""
         ended = set(ENDED_BY_LIKE.get(tag, "").split()) | ENDED_BY_BLOCK
-        for name, _ in reversed(self.open):
+        for name, *_ in reversed(self.open):
             if name in ended:
                 self.close_through(name)
                 return
@@ -98,7 +123,7 @@ class TextNodes(HTMLParser):
 
     def close_through(self, tag: str) -> None:
         while self.open:
-            name, apart = self.open.pop()
+            name, apart, _ = self.open.pop()
             self.apart -= apart
             if name == tag:
                 return
@@ -107,14 +132,14 @@ class TextNodes(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            path = "/".join(name for name, _ in self.open if name not in INLINE)
-            self.blocks.append((path, text))
+            self.blocks.append((self.path(), text))
 
 
-def content_paths(blocks: list[tuple[str, str]], share: float) -> set[str]:
-    nodes: dict[str, int] = defaultdict(int)
-    length: dict[str, int] = defaultdict(int)
-    marks: dict[str, int] = defaultdict(int)
+def content_paths(blocks: list[tuple[Path, str]], share: float) -> set[Path]:
+    """Paths with enough text and punctuation, and all others of the articles that hold these."""
+    nodes: dict[Path, int] = defaultdict(int)
+    length: dict[Path, int] = defaultdict(int)
+    marks: dict[Path, int] = defaultdict(int)
     for path, text in blocks:
         nodes[path] += 1
         length[path] += len(text)
@@ -122,11 +147,20 @@ def content_paths(blocks: list[tuple[str, str]], share: float) -> set[str]:
     fused = {p: length[p] / n * (1 + marks[p] / n) for p, n in nodes.items()}
     series = [fused[path] for path, _ in blocks]
     padded = [series[0], *series, series[-1]]
-    smooth: dict[str, float] = defaultdict(float)
+    smooth: dict[Path, float] = defaultdict(float)
     for i, (path, _) in enumerate(blocks):
         smooth[path] += (padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4 / nodes[path]
     most = max(smooth.values())
-    return {path for path, value in smooth.items() if value >= share * most}
+    content = {path for path, value in smooth.items() if value >= share * most}
+    articles = {path.article for path in content} - {0}
+    return content | {path for path in smooth if path.article in articles}
+
+
+def seen(html: str) -> str:
+    """The page without comments, declarations and a last tag that never ends."""
+    html = UNSEEN.sub(lambda m: m[0] if m[1] else "", html)
+    end = html.rfind(">") + 1
+    return html[:end] + re.split(r"<[A-Za-z/]", html[end:], maxsplit=1)[0]
 
 
 def main_text(html: str | None, share: float = 0.1) -> str:
@@ -134,7 +168,7 @@ def main_text(html: str | None, share: float = 0.1) -> str:
     if not html:
         return ""
     page = TextNodes()
-    page.feed(html)
+    page.feed(seen(html))
     page.close()
     page.end_block()
     if not page.blocks:

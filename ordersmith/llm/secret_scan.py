@@ -9,6 +9,8 @@ finds a given share of them.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from typing import NamedTuple
 
@@ -34,7 +36,8 @@ PATTERNS = (
     (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 ASSIGNED = ("passw", "secret", "token", "key")
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
+KEY_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+DIGIT = re.compile(r"[0-9]")
 
 AROUND, HEAD = 16, 32
 WINDOW = 2 * AROUND + HEAD
@@ -55,11 +58,14 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text)]
+    return [m.span() for m in KEY_RUN.finditer(text) if DIGIT.search(text, *m.span())]
 
 
-def overlaps(span: tuple[int, int], known: list[Span]) -> bool:
-    return any(start < span[1] and span[0] < end for start, end, _ in known)
+def overlapping(spans: list[tuple[int, int]], known: list[Span]) -> list[bool]:
+    """Whether each span shares a character with a known one; both lists are sorted by start."""
+    reach = list(itertools.accumulate((end for _, end, _ in known), max, initial=0))
+    starts = [start for start, _, _ in known]
+    return [reach[bisect.bisect_left(starts, end)] > start for start, end in spans]
 
 
 def window(text: str, start: int, end: int) -> str:
@@ -173,7 +179,8 @@ def labelled_windows(texts: pa.Array) -> pa.Array:
         text = x.as_py() or ""
         spans = candidates(text)
         known = known_secrets(text) if spans else []
-        rows.append([{"window": window(text, *s), "secret": overlaps(s, known)} for s in spans])
+        marks = zip(spans, overlapping(spans, known), strict=True)
+        rows.append([{"window": window(text, *s), "secret": secret} for s, secret in marks])
     return pa.array(rows, pa.list_(pa.struct([("window", pa.string()), ("secret", pa.bool_())])))
 
 
@@ -200,7 +207,8 @@ def secret_spans(text: str, model: SecretModel | None) -> list[Span]:
     known = known_secrets(text)
     if model is None:
         return known
-    others = [s for s in candidates(text) if not overlaps(s, known)]
+    spans = candidates(text)
+    others = [s for s, secret in zip(spans, overlapping(spans, known), strict=True) if not secret]
     chances = model.probability([window(text, *s) for s in others])
     found = [(*s, "model") for s, p in zip(others, chances, strict=True) if p >= model.threshold]
     return sorted(known + found, key=lambda x: (x[0], KINDS.index(x[2])))
