@@ -1,26 +1,23 @@
 """Structured Streaming over the raw order feed.
 
-The feed (``feed_offset``, ``arrived_at``, ``value``) is read in offset order, in micro-batches
-of any size: a Kafka topic in production, or files of consecutive offset ranges.
-
-Ingest.  Valid messages are grouped by their text in a streaming aggregation that keeps the
-earliest copy (``min`` over a struct led by arrival and offset) in Spark's checkpointed state
-store.  In update mode every text seen in a micro-batch is emitted with its earliest copy, so a
-redelivery re-emits exactly the row logged before.  Each micro-batch writes what it emits to
-``messages/batch_id=N/attempt=<id>`` and its malformed lines (a second, stateless query) to
-``quarantine/batch_id=N/attempt=<id>``.  Nothing is overwritten or deleted: a batch replayed
-after a failure writes a new attempt with the same rows, and readers take one committed
-attempt per batch.  Work per batch is proportional to the batch, and the checkpoint restarts
-the stream after the last committed offset: nothing is lost or applied twice.
-
-The orders table is the stored orders upserted with the latest logged message per order,
-exactly what the batch ingest computes from the whole feed.  :func:`compact_log` folds the log
-into a new base version (a new folder) so reads stop growing with the log.
+The feed (``feed_offset``, ``arrived_at``, ``value``) is read in micro-batches of any size and in
+any order: a Kafka topic in production, or Parquet files.
+
+Ingest.  Valid messages and malformed lines are appended to two logs through Spark's own Parquet
+sink, which commits each micro-batch exactly once.  The ingest keeps no state: reading the log
+takes the earliest copy of each message text and the latest message of each order, so the orders
+table is what the batch ingest computes from the same feed, whatever order messages came in.
+
+:func:`compact_log` writes the earliest copies of all logged texts as a new base.  The log is
+partitioned by the day of writing, and later reads take the base and only the days from the
+base's last one on.  A row in both counts once, as any redelivery does.
 
 Status counting drops repeated texts with ``dropDuplicates`` (state in the checkpoint) and
 keeps a running count per order day and status; messages arriving days late still update
-their day.  Each batch writes the complete (small) result as a new attempt under
-``counts/batch_id=N``.
+their day.  Each batch publishes the complete (small) result as a new version.
+
+Versions (bases and counts) are new folders.  One counts once a row that names it is appended to
+the list of versions, so a job that stops halfway leaves the previous version in force.
 """
 
 from __future__ import annotations
@@ -28,31 +25,30 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ordersmith.functions.text import standard_status
-from ordersmith.operators.feed import latest_per_order, upsert_orders
-from ordersmith.sources.catalog import ORDER_FEED, RETAIL_ORDERS
+from ordersmith.operators.feed import first_deliveries, latest_per_order, upsert_orders
+from ordersmith.sources.catalog import ORDER_FEED
 from ordersmith.sources.feed import parse_feed
 
 MESSAGE_SCHEMA = (
-    "value STRING, arrived_at TIMESTAMP_NTZ, feed_offset BIGINT, order_id BIGINT, "
-    "order_ts TIMESTAMP_NTZ, order_customer_id BIGINT, order_status STRING, order_date STRING, "
-    "batch_id BIGINT, attempt STRING"
+    "feed_offset BIGINT, arrived_at TIMESTAMP_NTZ, order_id BIGINT, order_ts TIMESTAMP_NTZ, "
+    "order_customer_id BIGINT, order_status STRING, order_date STRING, value STRING"
 )
-QUARANTINE_SCHEMA = (
-    "feed_offset BIGINT, arrived_at TIMESTAMP_NTZ, value STRING, reason STRING, "
-    "batch_id BIGINT, attempt STRING"
-)
-ORDERS_SCHEMA = RETAIL_ORDERS
-COUNT_SCHEMA = "order_day DATE, order_status STRING, messages BIGINT, batch_id BIGINT, attempt STRING"
+LOG_SCHEMA = f"{MESSAGE_SCHEMA}, logged_on DATE"
+QUARANTINE_SCHEMA = "feed_offset BIGINT, arrived_at TIMESTAMP_NTZ, value STRING, reason STRING"
+COUNT_SCHEMA = "order_day DATE, order_status STRING, messages BIGINT"
+VERSION_SCHEMA = "position BIGINT, folder STRING"
 
 
 @dataclass(frozen=True)
 class FeedStore:
-    """Folders of one streaming job: checkpoint, message log, quarantine and counts."""
+    """Folders of one streaming job: checkpoint, message log, quarantine, bases and counts."""
 
     root: str
 
@@ -77,145 +73,90 @@ class FeedStore:
         return f"{self.root}/bases"
 
 
-def feed_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet feed files under ``path`` as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(ORDER_FEED)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
-
-
-def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one attempt of a micro-batch into a new folder (never over an earlier one)."""
-    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-
+def feed_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet feed files under ``path`` as a stream; all new files at once unless limited."""
+    reader = spark.readStream.schema(ORDER_FEED)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
-def _fs(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(0).select(*columns)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _fs(spark, path)
-    return fs.exists(hadoop_path)
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows under ``path``, none if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return no_rows(spark, schema)
 
-def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
-    """(value after ``prefix``, full path) of the sub-folders of ``path`` named ``prefix...``."""
-    hadoop_path, fs = _fs(spark, path)
-    if not fs.exists(hadoop_path):
-        return []
-    out = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append((name[len(prefix):], status.getPath().toString()))
-    return out
 
+def publish_version(df: DataFrame, path: str, position: int) -> None:
+    """Write ``df`` to a new folder under ``path``, then list it as the version at ``position``."""
+    folder = f"{path}/version-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    named = (F.lit(position).cast("long").alias("position"), F.lit(folder).alias("folder"))
+    df.sparkSession.range(1).select(*named).coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
-def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """Batch id -> folder of one committed attempt (folder metadata only, listed on the driver).
 
-    Every committed attempt of a batch holds the same rows, so the first by name is taken.
-    """
-    batches = {}
-    for batch, batch_path in _children(spark, path, "batch_id="):
-        attempts = sorted(
-            attempt_path
-            for _, attempt_path in _children(spark, batch_path, "attempt=")
-            if _exists(spark, f"{attempt_path}/_SUCCESS")
-        )
-        if attempts:
-            batches[int(batch)] = attempts[0]
-    return batches
-
-
-def read_batches(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    after: int | None = None,
-    upto: int | None = None,
-) -> DataFrame:
-    """Rows of one committed attempt per batch, optionally only batches in (after, upto]."""
-    chosen = [
-        p
-        for b, p in sorted(committed_batches(spark, path).items())
-        if (after is None or b > after) and (upto is None or b <= upto)
-    ]
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*chosen)
-
-
-def earliest_copies(feed: DataFrame) -> DataFrame:
-    """Streaming: each valid message text with its earliest (arrival, offset) copy."""
-    valid = parse_feed(feed).valid
-    fields = ["arrived_at", "feed_offset", "order_id", "order_ts", "order_customer_id", "order_status", "order_date"]
-    first = valid.groupBy("value").agg(F.min(F.struct(*fields)).alias("_first"))
-    return first.select("value", *[F.col(f"_first.{c}").alias(c) for c in fields])
+def latest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Position and folder of the last listed version; those at one position are equally good."""
+    versions = read_log(spark, f"{path}/versions", VERSION_SCHEMA)
+    last = versions.agg(F.max(F.struct("position", "folder")).alias("last")).first()["last"]
+    return None if last is None else (last["position"], last["folder"])
 
 
 def start_orders_ingest(feed: DataFrame, store: FeedStore) -> list[StreamingQuery]:
-    """Start the ingest: the message log (stateful) and the quarantine (stateless)."""
+    """Start appending valid messages to the log and malformed lines to the quarantine."""
+    parsed = parse_feed(feed)
     log = (
-        earliest_copies(feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_attempt(df, store.messages, batch_id))
+        parsed.valid.withColumn("logged_on", F.current_date())
+        .writeStream.format("parquet")
+        .partitionBy("logged_on")
         .option("checkpointLocation", f"{store.checkpoint}/messages")
-        .start()
+        .start(store.messages)
     )
     quarantine = (
-        parse_feed(feed)
-        .quarantine.writeStream.foreachBatch(
-            lambda df, batch_id: _write_attempt(df, store.quarantine, batch_id)
-        )
+        parsed.quarantine.writeStream.format("parquet")
         .option("checkpointLocation", f"{store.checkpoint}/quarantine")
-        .start()
+        .start(store.quarantine)
     )
     return [log, quarantine]
 
 
-def _latest_base(spark: SparkSession, store: FeedStore) -> tuple[int, str] | None:
-    """(last folded batch, folder) of the newest committed base version, if any."""
-    done = [
-        (int(upto.split("-", 1)[0]), p)
-        for upto, p in _children(spark, store.bases, "upto=")
-        if _exists(spark, f"{p}/_SUCCESS")
-    ]
-    return max(done) if done else None
+def logged_messages(spark: SparkSession, store: FeedStore) -> DataFrame:
+    """Each logged message text once, at its earliest arrival."""
+    log = read_log(spark, store.messages, LOG_SCHEMA)
+    base = latest_version(spark, store.bases)
+    if base is not None:
+        day, folder = base
+        recent = log.where(F.col("logged_on") >= F.date_from_unix_date(F.lit(day))).drop("logged_on")
+        return first_deliveries(recent.unionByName(spark.read.schema(MESSAGE_SCHEMA).parquet(folder)))
+    return first_deliveries(log.drop("logged_on"))
 
 
 def current_orders(spark: SparkSession, store: FeedStore, orders: DataFrame) -> DataFrame:
-    """The orders table as of the last logged batch: the newest base version (or the stored
-    orders) upserted with the messages logged after it."""
-    latest = _latest_base(spark, store)
-    base, after = orders, None
-    if latest is not None:
-        after, folder = latest
-        base = spark.read.schema(ORDERS_SCHEMA).parquet(folder)
-    log = read_batches(spark, store.messages, MESSAGE_SCHEMA, after=after)
-    return upsert_orders(base, latest_per_order(log))
-
-
-def compact_log(spark: SparkSession, store: FeedStore, orders: DataFrame) -> int | None:
-    """Fold every logged batch into a new base version of the orders table.
-
-    The base is written to a new folder ``bases/upto=N-<id>`` (N the last folded batch) and
-    counts only once committed, so readers keep the previous base until then.  Returns N, or
-    None when nothing is logged yet.
+    """The stored orders upserted with all messages logged so far."""
+    return upsert_orders(orders, latest_per_order(logged_messages(spark, store)))
+
+
+def compact_log(spark: SparkSession, store: FeedStore) -> bool:
+    """Write the earliest copies of all logged texts as a new base; False if nothing is logged.
+
+    Micro-batches are logged one after another, so one that commits meanwhile is logged on the
+    last day found here or later, and reads still take it from the log.
     """
-    batches = committed_batches(spark, store.messages)
-    if not batches:
-        return None
-    last = max(batches)
-    latest = _latest_base(spark, store)
-    if latest is not None and latest[0] >= last:
-        return latest[0]
-    new_state = current_orders(spark, store, orders)
-    new_state.write.mode("errorifexists").parquet(f"{store.bases}/upto={last}-{uuid.uuid4().hex}")
-    return last
+    log = read_log(spark, store.messages, LOG_SCHEMA)
+    last_day = log.agg(F.unix_date(F.max("logged_on"))).first()[0]
+    if last_day is None:
+        return False
+    publish_version(logged_messages(spark, store), store.bases, last_day)
+    return True
 
 
 def status_counts_stream(feed: DataFrame) -> DataFrame:
@@ -232,19 +173,17 @@ def status_counts_stream(feed: DataFrame) -> DataFrame:
 
 
 def start_status_counts(feed: DataFrame, store: FeedStore) -> StreamingQuery:
-    """Start the counting stream; each batch writes the complete result under its batch id."""
+    """Start the counting stream; each batch publishes the complete result."""
     return (
         status_counts_stream(feed)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: _write_attempt(df, store.counts, batch_id))
+        .foreachBatch(lambda df, batch_id: publish_version(df, store.counts, batch_id))
         .option("checkpointLocation", f"{store.checkpoint}/counts")
         .start()
     )
 
 
 def latest_counts(spark: SparkSession, store: FeedStore) -> DataFrame:
-    """The counts written by the last committed batch."""
-    batches = committed_batches(spark, store.counts)
-    last = max(batches) if batches else None
-    counts = read_batches(spark, store.counts, COUNT_SCHEMA, after=None if last is None else last - 1)
-    return counts.select("order_day", "order_status", "messages")
+    """The counts published by the last committed batch."""
+    last = latest_version(spark, store.counts)
+    return no_rows(spark, COUNT_SCHEMA) if last is None else spark.read.schema(COUNT_SCHEMA).parquet(last[1])

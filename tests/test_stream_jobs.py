@@ -2,10 +2,11 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.plans import feed_jobs, stream_jobs
-from ordersmith.sources.catalog import read_table
+from ordersmith.sources.catalog import RETAIL_ORDERS, read_table
 from ordersmith.streaming import feed_stream as fs
 from tests.oracle import assert_same_rows
 
@@ -46,15 +47,15 @@ def test_stream_ingest_in_small_batches_with_restart(spark, tables):
             q.stop()
 
     run(2)
-    assert fs.compact_log(spark, store, orders) is not None
+    assert fs.compact_log(spark, store)
     run(4)
     run(5)
     run(5)
     got = fs.current_orders(spark, store, orders)
     assert_same_rows(got, tables, feed_jobs.ORDER_FEED_INGEST_SQL)
-    fs.compact_log(spark, store, orders)
+    fs.compact_log(spark, store)
     assert_same_rows(fs.current_orders(spark, store, orders), tables, feed_jobs.ORDER_FEED_INGEST_SQL)
-    quarantined = fs.read_batches(spark, store.quarantine, fs.QUARANTINE_SCHEMA).count()
+    quarantined = fs.read_log(spark, store.quarantine, fs.QUARANTINE_SCHEMA).count()
     feed = read_table(spark, tables, "order_feed")
     from ordersmith.sources.feed import parse_feed
     assert quarantined == parse_feed(feed).quarantine.count()
@@ -85,12 +86,52 @@ def test_status_counts_across_restarts(spark, tables):
     assert_same_rows(fs.latest_counts(spark, store), tables, stream_jobs.ORDER_FEED_STREAM_STATUS_COUNTS_SQL)
 
 
-def test_replayed_attempts_are_read_once(spark):
-    # Made-up batches for the test: batch 0 written twice (a replay), batch 1 once.
-    store = fs.FeedStore(tempfile.mkdtemp(prefix="attempts-") + "/s")
-    rows = spark.createDataFrame([("a", 1)], "value string, n int")
-    fs._write_attempt(rows, store.counts, 0)
-    fs._write_attempt(rows, store.counts, 0)
-    fs._write_attempt(rows.withColumn("n", rows.n + 1), store.counts, 1)
-    got = fs.read_batches(spark, store.counts, "value string, n int, batch_id bigint, attempt string")
-    assert sorted((r.batch_id, r.n) for r in got.collect()) == [(0, 1), (1, 2)]
+def test_last_listed_version_counts(spark):
+    # Made-up counts for the test: batch 1 is published twice (a replay), and one folder isn't listed.
+    store = fs.FeedStore(tempfile.mkdtemp(prefix="versions-") + "/s")
+    assert fs.latest_counts(spark, store).count() == 0
+    counts = spark.sql("SELECT DATE'2014-01-01' AS order_day, 'CLOSED' AS order_status, 1L AS messages")
+    twice = counts.withColumn("messages", F.lit(2).cast("long"))
+    for df, batch in ((counts, 0), (twice, 1), (twice, 1)):
+        fs.publish_version(df, store.counts, batch)
+    counts.write.parquet(f"{store.counts}/version-zzz")
+    assert [r.messages for r in fs.latest_counts(spark, store).collect()] == [2]
+
+
+def _status_after(spark, deliveries, compact):
+    """Status of order 1 after files of made-up (offset, minute, status) messages, one a batch."""
+    live = tempfile.mkdtemp(prefix="deliveries-")
+    store = fs.FeedStore(tempfile.mkdtemp(prefix="deliveries-store-") + "/s")
+    orders = fs.no_rows(spark, RETAIL_ORDERS)
+    assert not fs.compact_log(spark, store)
+    for i, rows in enumerate(deliveries):
+        values = ", ".join(f"({offset}L, {minute}, '{status}')" for offset, minute, status in rows)
+        feed = spark.sql(f"SELECT * FROM VALUES {values} AS t(feed_offset, minute, status)").selectExpr(
+            "feed_offset",
+            "make_timestamp_ntz(2014, 1, 1, 0, minute, 0) AS arrived_at",
+            "concat('1,2014-01-01,5,', status) AS value",
+        )
+        feed.coalesce(1).write.parquet(f"{live}/f{i}")
+        queries = fs.start_orders_ingest(fs.feed_file_stream(spark, f"{live}/*"), store)
+        for q in queries:
+            q.processAllAvailable()
+            q.stop()
+        if compact:
+            assert fs.compact_log(spark, store)
+    return [r.order_status for r in fs.current_orders(spark, store, orders).collect()]
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_redelivered_message_does_not_win(spark, compact):
+    first, second, again = (1, 1, "PENDING"), (2, 2, "COMPLETE"), (3, 3, "PENDING")
+    assert _status_after(spark, [[first, second], [again]], compact) == ["COMPLETE"]
+    assert _status_after(spark, [[again], [first, second]], compact) == ["COMPLETE"]
+
+
+def test_ingest_keeps_no_state(spark, tables):
+    store = fs.FeedStore(tempfile.mkdtemp(prefix="stateless-") + "/s")
+    queries = fs.start_orders_ingest(fs.feed_file_stream(spark, f"{tables}/order_feed*"), store)
+    for q in queries:
+        q.processAllAvailable()
+        assert q.lastProgress["stateOperators"] == []
+        q.stop()
