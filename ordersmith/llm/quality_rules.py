@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.llm.bloom import bloom_filter
 from ordersmith.llm.staging import stage
 from ordersmith.llm.word_scan import SPACE, mix, scan_words, slices, text_bytes, windows
 
@@ -20,6 +21,8 @@ COUNTS = (
 )
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+#: Of the filter that keeps texts without frequent lines out of a shuffle.
+FILTER_BITS = 1 << 23
 VISIBLE = ~SPACE & ((np.arange(256) & 0xC0) != 0x80)
 
 
@@ -77,87 +80,95 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def host_name(host: Column) -> Column:
+    return F.coalesce(host, F.lit(""))
+
+
 def frequent_lines(
-    documents: DataFrame,
-    text: str = "text",
-    host: str = "source",
-    share: float = 0.02,
-    at_least: int = 10,
+    documents: DataFrame, text: str = "text", host: str = "source", at_least: int = 10
 ) -> DataFrame:
-    """Per host, the keys of lines in more than ``share`` of its texts and in over ``at_least``.
+    """For each text that has any, the keys of its lines that over ``at_least`` texts of its host carry.
 
     Exact copies of a text count once, so being copied doesn't make a text's lines frequent.
-    Blank lines have no key.  A null host is the host "".  Columns: host string, frequent
-    array<bigint>; an average text of n lines leaves at most n / share keys for its host.
+    Blank lines have no key.  A null host is the host "".  Columns: host string, text_key bigint,
+    frequent array<bigint>; an array is at most as long as its text has lines.
     """
-    texts = documents.select(
-        F.coalesce(F.col(host), F.lit("")).alias("host"),
-        F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"),
-        F.array_distinct(
-            F.transform(
-                F.filter(text_lines(F.col(text)), lambda x: F.btrim(x, F.lit(" \t\r")) != ""),
-                line_key,
+    lines = documents.select(
+        host_name(F.col(host)).alias("host"),
+        text_key(F.col(text)).alias("text_key"),
+        F.explode(
+            F.array_distinct(
+                F.transform(
+                    F.filter(text_lines(F.col(text)), lambda x: F.btrim(x, F.lit(" \t\r")) != ""),
+                    line_key,
+                )
             )
-        ).alias("lines"),
-    )
-    sizes = (
-        texts.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+        ).alias("line"),
     )
-    spread = (
-        texts.select("host", "text_key", F.explode("lines").alias("line"))
-        .distinct()
+    frequent = (
+        lines.distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("found"))
         .where(F.col("found") > at_least)
+        .select("host", "line")
     )
-    frequent = (
-        spread.join(sizes, "host")
-        .where(F.col("found") > share * F.col("texts"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("frequent"))
+    # a host's lines are dealt out one by one; adaptive execution splits a line that very many carry
+    found = lines.join(stage(frequent, "frequent-lines"), ["host", "line"])
+    return stage(
+        found.groupBy("host", "text_key").agg(F.collect_set("line").alias("frequent")), "marked-texts"
     )
-    # as a table of known size, Spark broadcasts it if it is small and so leaves the texts in place
-    return stage(frequent, "frequent-lines")
 
 
 def judge_documents(
     documents: DataFrame,
     text: str = "text",
     host: str = "source",
-    share: float = 0.02,
     at_least: int = 10,
     left: float = 0.3,
 ) -> DataFrame:
     """Every document with its counts, its text without frequent lines, and a verdict.
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, clean_text, base_failed
-    and kept; input columns of these names are replaced.  ``base_failed``: under 50 words, or
-    over half of the words in repeated three-word runs.  ``kept``: not failed, and at least
-    ``left`` of the words remain without the host's frequent lines.  A null text counts as
-    empty and fails; repeated rows are judged alike; an empty table gives an empty one.
+    and kept; input columns of these names are replaced.  A line is frequent if more than
+    ``at_least`` different texts of the host carry it, however large the host is.
+    ``base_failed``: under 50 words, or over half of the words in repeated three-word runs.
+    ``kept``: not failed, and at least ``left`` of the words remain without the host's frequent
+    lines.  A null text counts as empty and fails; repeated rows are judged alike; an empty table
+    gives an empty one.
     """
     added = [x.split()[0] for x in COUNTS.split(", ")] + ["clean_text", "base_failed", "kept"]
     own = documents.drop(*(x for x in added if x not in (text, host)))
-    frequent = frequent_lines(own, text, host, share, at_least).select(
-        F.col("host").alias("_host"), F.col("frequent").alias("_frequent")
+    frequent = frequent_lines(own, text, host, at_least).select(
+        F.col("host").alias("_host"), F.col("text_key").alias("_text_key"), F.col("frequent").alias("_frequent")
     )
+    # only texts that probably have frequent lines are moved to meet them
+    marked = bloom_filter(
+        frequent.select(F.xxhash64("_host", "_text_key").alias("key")), 0.01, most_bits=FILTER_BITS
+    ).passes(F.xxhash64(host_name(F.col(host)), text_key(F.col(text))))
+    same = (host_name(F.col(host)) == F.col("_host")) & (text_key(F.col(text)) == F.col("_text_key"))
+    met = own.where(marked).join(frequent, same, "left").select(*own.columns, "_frequent")
+    others = own.where(~marked).withColumn("_frequent", F.lit(None).cast("array<bigint>"))
     # evaluated once, not again for a filter on the verdict
     once = F.arrow_udf(text_counts, COUNTS).asNondeterministic()
     repeated = F.filter(
         text_lines(F.col(text)),
         lambda x: F.coalesce(F.array_contains("_frequent", line_key(x)), F.lit(False)),
     )
-    others = F.filter(text_lines(F.col(text)), lambda x: ~F.array_contains("_frequent", line_key(x)))
+    rest = F.filter(text_lines(F.col(text)), lambda x: ~F.array_contains("_frequent", line_key(x)))
     counted = (
-        own.join(frequent, F.coalesce(F.col(host), F.lit("")) == F.col("_host"), "left")
+        met.union(others)
         .withColumn("_counts", once(F.col(text)))
         .withColumn("_repeated", F.regexp_count(F.array_join(repeated, "\n"), F.lit(WORD)))
     )
-    clean = F.when(F.col("_frequent").isNotNull(), F.array_join(others, "\n")).otherwise(F.col(text))
+    clean = F.when(F.col("_frequent").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text))
     words = F.col("_counts.n_words")
     failed = (words < 50) | (100 * F.col("_counts.n_repeat_words") > 50 * words)
     return counted.select(
-        *(own[c] for c in own.columns),
+        *own.columns,
         "_counts.*",
         clean.alias("clean_text"),
         failed.alias("base_failed"),
