@@ -29,13 +29,23 @@ APART = frozenset(
     "head script style noscript template nav footer aside form menu button select textarea "
     "iframe object svg canvas audio video dialog".split()
 )
-#: Words in a class, id or role that mark what stands around an article.
+#: Words that make up the class, id or role of what stands around an article.
 AROUND = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice notices popup promo promoted related replies reply search "
+    "navbar navigation newsletter popup promo promoted related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside these: "ad-box" is an ad, but "has-sidebar" isn't a sidebar.
+BESIDE = frozenset(
+    "area bar block body bottom box button buttons container content form group inner item items left "
+    "link links list main module notice notices outer panel posts right section site slot thread top "
+    "unit wrap wrapper".split()
+)
+#: Of those around an article, the ones that may hold articles of their own: readers' comments.
+READERS = frozenset("comment comments disqus replies reply".split())
+#: Elements whose id names what their text is about.
+NAMED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that a new block inside a paragraph ends.
 ENDED_BY_BLOCK = frozenset(["p"])
 #: Elements that one of the same kind ends.
@@ -57,27 +67,63 @@ class Path(NamedTuple):
     article: int = 0
 
 
+class Marked:
+    """An element that is marked as standing around an article, and what it holds."""
+
+    def __init__(self, above: Marked | None, readers: bool) -> None:
+        self.above, self.readers = above, readers
+        self.length = self.articles = 0
+        self.dropped = False
+
+
+def marks_of(value: str) -> set[str]:
+    """The words in AROUND of those names in a class, id or role that consist of such words."""
+    found: set[str] = set()
+    for name in value.lower().split():
+        words = set(MARK_WORDS.findall(name))
+        if words <= AROUND | BESIDE:
+            found |= words & AROUND
+    return found
+
+
 class TextNodes(HTMLParser):
     """Collects the blocks of text outside of what stands around an article, with their paths."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, Path]] = []
+        self.open: list[tuple[str, bool, Path, Marked]] = []
         self.apart = 0
         self.numbers: dict[tuple[int, str], int] = {}
-        self.blocks: list[tuple[Path, str]] = []
-        self.text: list[str] = []
+        self.marked = [Marked(None, False)]
+        self.pieces: list[tuple[Path, list[tuple[Marked, str]]]] = []
+        self.text: list[tuple[Marked, str]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
             self.end_implied(tag)
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((self.around(), " "))
         if tag not in VOID:
-            apart = self.stands_apart(tag, attrs)
+            apart = self.stands_apart(tag)
             self.apart += apart
-            self.open.append((tag, apart, self.path_to(tag)))
+            self.open.append((tag, apart, self.path_to(tag), self.marked_by(tag, attrs)))
+
+    def around(self) -> Marked:
+        """The innermost marked element; the first of all stands for the page."""
+        return self.open[-1][3] if self.open else self.marked[0]
+
+    def marked_by(self, tag: str, attrs: list[tuple[str, str | None]]) -> Marked:
+        above = self.around()
+        if self.apart or tag in ("html", "body", "main"):
+            return above
+        names = ("class", "role") if tag in NAMED else ("class", "id", "role")
+        marks = {x for k, v in attrs if v and k in names for x in marks_of(v)}
+        if marks:
+            self.marked.append(Marked(above, not READERS.isdisjoint(marks)))
+            return self.marked[-1]
+        above.articles += tag == "article"
+        return above
 
     def path(self) -> Path:
         return self.open[-1][2] if self.open else Path()
@@ -97,19 +143,11 @@ class TextNodes(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.apart:
-            self.text.append(data)
-
-    def stands_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in APART:
-            return True
-        if tag == "header":
-            return not self.path().article
-        if tag in ("html", "body", "main"):
-            return False
-        marks = [v.lower() for k, v in attrs if v and k in ("class", "id", "role")]
-        if tag == "article":  # a reader's comment may be one, but "comments-open" marks a post
-            return any(not AROUND.isdisjoint(v.split()) for v in marks)
-        return any(not AROUND.isdisjoint(MARK_WORDS.findall(v)) for v in marks)
+            self.text.append((self.around(), data))
+            self.around().length += len(data.strip())
+
+    def stands_apart(self, tag: str) -> bool:
+        return tag in APART or tag == "header" and not self.path().article
 
     def end_implied(self, tag: str) -> None:
         """Close elements whose end tag may be left out before ``tag``."""
@@ -123,16 +161,32 @@ class TextNodes(HTMLParser):
 
     def close_through(self, tag: str) -> None:
         while self.open:
-            name, apart, _ = self.open.pop()
+            name, apart, *_ = self.open.pop()
             self.apart -= apart
             if name == tag:
                 return
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text.clear()
-        if text:
-            self.blocks.append((self.path(), text))
+        if self.text:
+            self.pieces.append((self.path(), self.text))
+            self.text = []
+
+    def blocks(self) -> list[tuple[Path, str]]:
+        """All blocks of text but those of marked elements.
+
+        A marked element stays if it holds an article, or most of the page's text while no article
+        is outside of it: an advert or a thread can be longer than a short article.  Readers'
+        comments can be articles themselves, so for them only the second holds.
+        """
+        page = self.marked[0]
+        for x in reversed(self.marked[1:]):
+            x.above.length += x.length
+            x.above.articles += x.articles
+        for x in self.marked[1:]:
+            most = 2 * x.length > page.length and x.articles == page.articles
+            x.dropped = x.above.dropped or not (most or x.articles and not x.readers)
+        joined = ((path, "".join(t for x, t in text if not x.dropped)) for path, text in self.pieces)
+        return [(path, " ".join(text.split())) for path, text in joined if text.strip()]
 
 
 def content_paths(blocks: list[tuple[Path, str]], share: float) -> set[Path]:
@@ -171,10 +225,11 @@ def main_text(html: str | None, share: float = 0.1) -> str:
     page.feed(seen(html))
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = page.blocks()
+    if not blocks:
         return ""
-    content = content_paths(page.blocks, share)
-    return "\n".join(text for path, text in page.blocks if path in content)
+    content = content_paths(blocks, share)
+    return "\n".join(text for path, text in blocks if path in content)
 
 
 def extract_text(pages: DataFrame, html: str = "html", share: float = 0.1) -> DataFrame:
