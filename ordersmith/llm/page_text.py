@@ -3,7 +3,8 @@
 A page's text nodes are grouped by their path of tags from the root.  Paths of an article have
 long texts with punctuation, paths of menus and teasers short ones without.  Both ratios are
 multiplied, smoothed over neighbouring nodes, so that a heading gains from the paragraphs below
-it, and every path with a sufficient share of the best path's value is content.
+it, and every path with a sufficient share of the best path's value is content.  So are short
+blocks, such as a list's, between content blocks of the same part of the page.
 """
 
 from __future__ import annotations
@@ -67,6 +68,15 @@ class Path(NamedTuple):
     article: int = 0
 
 
+class Place(NamedTuple):
+    """Where a block lies: how many elements hold it, how many of these hold the block before it too,
+    and how many of them are the page's own (html and body)."""
+
+    depth: int
+    shared: int
+    outer: int
+
+
 class Marked:
     """An element that is marked as standing around an article, and what it holds."""
 
@@ -95,7 +105,8 @@ class TextNodes(HTMLParser):
         self.apart = 0
         self.numbers: dict[tuple[int, str], int] = {}
         self.marked = [Marked(None, False)]
-        self.pieces: list[tuple[Path, list[tuple[Marked, str]]]] = []
+        self.shared = self.outer = 0
+        self.pieces: list[tuple[Path, Place, list[tuple[Marked, str]]]] = []
         self.text: list[tuple[Marked, str]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,6 +119,8 @@ class TextNodes(HTMLParser):
             apart = self.stands_apart(tag)
             self.apart += apart
             self.open.append((tag, apart, self.path_to(tag), self.marked_by(tag, attrs)))
+            if tag in ("html", "body"):
+                self.outer = len(self.open)
 
     def around(self) -> Marked:
         """The innermost marked element; the first of all stands for the page."""
@@ -163,16 +176,18 @@ class TextNodes(HTMLParser):
         while self.open:
             name, apart, *_ = self.open.pop()
             self.apart -= apart
+            self.shared = min(self.shared, len(self.open))
             if name == tag:
                 return
 
     def end_block(self) -> None:
         if self.text:
-            self.pieces.append((self.path(), self.text))
-            self.text = []
+            depth = len(self.open)
+            self.pieces.append((self.path(), Place(depth, self.shared, self.outer), self.text))
+            self.shared, self.text = depth, []
 
-    def blocks(self) -> list[tuple[Path, str]]:
-        """All blocks of text but those of marked elements.
+    def blocks(self) -> tuple[list[tuple[Path, str]], list[Place]]:
+        """All blocks of text but those of marked elements, and their places.
 
         A marked element stays if it holds an article, or most of the page's text while no article
         is outside of it: an advert or a thread can be longer than a short article.  Readers'
@@ -185,8 +200,32 @@ class TextNodes(HTMLParser):
         for x in self.marked[1:]:
             most = 2 * x.length > page.length and x.articles == page.articles
             x.dropped = x.above.dropped or not (most or x.articles and not x.readers)
-        joined = ((path, "".join(t for x, t in text if not x.dropped)) for path, text in self.pieces)
-        return [(path, " ".join(text.split())) for path, text in joined if text.strip()]
+        blocks, places, shared = [], [], self.outer
+        for path, place, pieces in self.pieces:
+            text = " ".join("".join(t for x, t in pieces if not x.dropped).split())
+            shared = min(shared, place.shared)
+            if text:
+                blocks.append((path, text))
+                places.append(place._replace(shared=shared))
+                shared = place.depth
+        return blocks, places
+
+
+def with_those_between(content: list[bool], places: list[Place]) -> list[bool]:
+    """Content blocks, and all blocks between two of them that one part of the page holds.
+
+    The closest element that holds both must lie within the body, or hold one of them directly.
+    """
+    kept, last, shared = content.copy(), None, 0
+    for i, place in enumerate(places):
+        shared = min(shared, place.shared)
+        if content[i]:
+            if last is not None:
+                directly = shared >= min(places[last].depth, place.depth) - 1
+                if shared > place.outer or directly:
+                    kept[last:i] = [True] * (i - last)
+            last, shared = i, place.depth
+    return kept
 
 
 def content_paths(blocks: list[tuple[Path, str]], share: float) -> set[Path]:
@@ -225,11 +264,12 @@ def main_text(html: str | None, share: float = 0.1) -> str:
     page.feed(seen(html))
     page.close()
     page.end_block()
-    blocks = page.blocks()
+    blocks, places = page.blocks()
     if not blocks:
         return ""
     content = content_paths(blocks, share)
-    return "\n".join(text for path, text in blocks if path in content)
+    kept = with_those_between([path in content for path, _ in blocks], places)
+    return "\n".join(text for (_, text), keep in zip(blocks, kept, strict=True) if keep)
 
 
 def extract_text(pages: DataFrame, html: str = "html", share: float = 0.1) -> DataFrame:
