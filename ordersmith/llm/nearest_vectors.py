@@ -22,6 +22,10 @@ LEAF = 256
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
 SLACK = 1e-7
+#: Cosines this close may be equal but for rounding.
+TIE = 1e-12
+#: Points scored at once.
+SCORED = 1 << 16
 
 
 class Tree(NamedTuple):
@@ -72,13 +76,13 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
 
 
 class Search:
-    """The nearest ``width`` points of a tree for many queries at once."""
+    """The nearest ``width`` points of a tree, and all that tie with the last, for many queries at once."""
 
     def __init__(self, tree: Tree, queries: np.ndarray, width: int, relax: float):
         self.tree, self.relax = tree, relax
         self.unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         self.near = np.full((len(queries), width), -np.inf)
-        self.which = np.full((len(queries), width), -1)
+        self.offered: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.visit(0, len(tree.unit), np.arange(len(queries)))
 
     def offer(self, a: int, b: int, who: np.ndarray) -> np.ndarray:
@@ -86,12 +90,18 @@ class Search:
         cosines = self.unit[who] @ self.tree.unit[a:b].T
         width = self.near.shape[1]
         values = np.hstack([self.near[who], cosines])
-        names = np.hstack([self.which[who], np.broadcast_to(np.arange(a, b), cosines.shape)])
-        best = np.argpartition(-values, width - 1, axis=1)[:, :width]
-        self.near[who] = np.take_along_axis(values, best, axis=1)
-        self.which[who] = np.take_along_axis(names, best, axis=1)
+        self.near[who] = -np.partition(-values, width - 1, axis=1)[:, :width]
+        row, column = np.nonzero(cosines >= self.near[who].min(axis=1, keepdims=True) - TIE)
+        self.offered.append((who[row].astype(np.int32), (a + column).astype(np.int32), cosines[row, column]))
         return cosines
 
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """Queries, in ascending order, and their nearest points."""
+        who, point, cosine = (np.concatenate(x) for x in zip(*self.offered, strict=True))
+        near = np.flatnonzero(cosine >= self.near.min(axis=1)[who] - TIE)
+        near = near[np.argsort(who[near], kind="stable")]
+        return who[near], point[near]
+
     def reach(self, who: np.ndarray) -> np.ndarray:
         """How far away a point may be that still is among the nearest."""
         least = np.maximum(self.near[who].min(axis=1), -1)
@@ -116,9 +126,18 @@ class Search:
 
 def nearest_in(tree: Tree, ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> pd.DataFrame:
     """Up to k nearest rows of a tree per query, without the query's own row."""
-    found = Search(tree, queries, k + 1, relax)
-    who, column = np.nonzero(found.which >= 0)
-    point = found.which[who, column]
+    who, point = Search(tree, queries, k + 1, relax).found()
+    parts = []
+    for at in range(0, len(who), SCORED):
+        part = nearest_rows(tree, ids, queries, who[at : at + SCORED], point[at : at + SCORED], k)
+        parts.append(part)
+    return best_rows(pd.concat(parts), k)
+
+
+def nearest_rows(
+    tree: Tree, ids: np.ndarray, queries: np.ndarray, who: np.ndarray, point: np.ndarray, k: int
+) -> pd.DataFrame:
+    """Up to k nearest rows per query among those of the given points."""
     a, b = queries[who], tree.points[point]
     scores = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
     copies = np.minimum(np.diff(tree.first)[point], k + 1)
@@ -127,8 +146,12 @@ def nearest_in(tree: Tree, ids: np.ndarray, queries: np.ndarray, k: int, relax:
     frame = pd.DataFrame(
         {"query_id": ids[who[rows]], "vec_id": tree.ids[tree.first[point[rows]] + turn], "score": scores[rows]}
     )
-    frame = frame[frame.query_id != frame.vec_id].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-    return frame.groupby("query_id").head(k)
+    return best_rows(frame[frame.query_id != frame.vec_id], k)
+
+
+def best_rows(frame: pd.DataFrame, k: int) -> pd.DataFrame:
+    ordered = frame.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return ordered.groupby("query_id").head(k)
 
 
 def usable(vectors: DataFrame, id: str, vector: str) -> DataFrame:
