@@ -29,11 +29,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the document with the smallest id of each group of near copies, alike by 80 percent or more.
 
     Rows that share an id share its fate; rows without an id stay.
     """
-    copies = near_copies.near_copy_groups(docs).where("not kept").select("doc_id").distinct()
+    groups = near_copies.near_copy_groups(docs, percent=80, bands=64)
+    copies = groups.where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

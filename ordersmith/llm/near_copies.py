@@ -14,6 +14,8 @@ bitmaps differ in at most as many bits as their sets do in shingles, so no link
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,30 @@ from ordersmith.llm.word_scan import mix, scan_words, slices, text_bytes, window
 
 WIDTH = 5
 BANDS, ROWS = 32, 8
-BINS = BANDS * ROWS
 HUBS = 1024
 #: Of the filter that keeps the texts of most lone documents out of a shuffle.
 FILTER_BITS = 1 << 23
 PARITY = [f"p{i}" for i in range(32)]
 SKETCH = "n_shingles long, set_key binary, bands array<long>"
 
-DRAW = np.random.default_rng(5)
-#: For each bin, the order in which an empty one tries the others.
-BORROW = np.argsort(DRAW.random((BINS, BINS)), axis=1).argsort(axis=1).astype(np.uint16)
-FACTORS = DRAW.integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
-BAND_SALT = DRAW.integers(1, 1 << 63, BANDS, dtype=np.uint64)
+
+
+class Banding(NamedTuple):
+    """For each bin, the order in which an empty one tries the others; and how bands are hashed."""
+
+    borrow: np.ndarray
+    factors: np.ndarray
+    salt: np.ndarray
+
+
+@cache
+def banding(bands: int) -> Banding:
+    draw, bins = np.random.default_rng(5), bands * ROWS
+    return Banding(
+        np.argsort(draw.random((bins, bins)), axis=1).argsort(axis=1).astype(np.uint16),
+        draw.integers(1, 1 << 63, (bands, ROWS), dtype=np.uint64) | np.uint64(1),
+        draw.integers(1, 1 << 63, bands, dtype=np.uint64),
+    )
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -54,23 +68,24 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield words.hash[:0]
 
 
-def bin_minima(hashes: np.ndarray) -> np.ndarray:
+def bin_minima(hashes: np.ndarray, borrow: np.ndarray) -> np.ndarray:
     """The least hash of each bin of a sorted, non-empty set; empty bins borrow."""
-    bins = (hashes >> np.uint64(64 - (BINS - 1).bit_length())).astype(np.int64)
+    n_bins = len(borrow)
+    bins = (hashes >> np.uint64(64 - (n_bins - 1).bit_length())).astype(np.int64)
     first = np.append(True, bins[1:] != bins[:-1])
     filled = bins[first]
-    minima = np.zeros(BINS, np.uint64)
+    minima = np.zeros(n_bins, np.uint64)
     minima[filled] = hashes[first]
-    if len(filled) < BINS:
-        vacant = np.ones(BINS, bool)
+    if len(filled) < n_bins:
+        vacant = np.ones(n_bins, bool)
         vacant[filled] = False
         empty = np.flatnonzero(vacant)
-        minima[empty] = minima[filled[BORROW[empty[:, None], filled].argmin(axis=1)]]
+        minima[empty] = minima[filled[borrow[empty[:, None], filled].argmin(axis=1)]]
     return minima
 
 
-def sketches(texts: pa.Array) -> pa.Array:
-    parts = []
+def sketches(texts: pa.Array, n_bands: int = BANDS) -> pa.Array:
+    parts, (borrow, factors, salt) = [], banding(n_bands)
     for column in slices(texts):
         sizes, keys, minima = [], [], []
         for hashes in shingle_sets(column):
@@ -78,10 +93,10 @@ def sketches(texts: pa.Array) -> pa.Array:
             sums = (hashes.sum(), mix(hashes + np.uint64(1)).sum()) if len(hashes) else (0, 0)
             keys.append(b"".join(int(x).to_bytes(8, "little") for x in sums))
             if len(hashes):
-                minima.append(bin_minima(hashes))
-        rows = np.array(minima, np.uint64).reshape(-1, BANDS, ROWS)
-        bands = mix((mix(rows) * FACTORS).sum(axis=2, dtype=np.uint64) + BAND_SALT)
-        ends = np.cumsum([0, *(BANDS * (n > 0) for n in sizes)])
+                minima.append(bin_minima(hashes, borrow))
+        rows = np.array(minima, np.uint64).reshape(-1, n_bands, ROWS)
+        bands = mix((mix(rows) * factors).sum(axis=2, dtype=np.uint64) + salt)
+        ends = np.cumsum([0, *(n_bands * (n > 0) for n in sizes)])
         parts.append(
             pa.StructArray.from_arrays(
                 [
@@ -156,7 +171,11 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_copy_groups(
-    documents: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 85
+    documents: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    percent: int = 85,
+    bands: int = BANDS,
 ) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id, kept.
 
@@ -164,15 +183,20 @@ def near_copy_groups(
     if the intersection of their shingle sets holds at least ``percent`` of the union;
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks the document
     that has it.  Equal sets are compared once, as one document.  Two documents exactly at 85
-    percent miss each other in all bands once in 26,000 pairs, closer ones less often.
+    percent miss each other in all 32 bands once in 26,000 pairs, closer ones less often; at 80
+    percent it is once in 360 pairs, and with 64 bands once in 128,000.  ``bands`` is a power of two.
 
     Empty and null texts have no shingles and are linked with nothing.  Rows that share an id
     are judged row by row.  A null id is linked with nothing, its component_id is null and it
     is kept.  An empty table gives an empty one; other columns are ignored.
     """
     rows = documents.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        return sketches(texts, bands)
+
     sketched = stage(
-        rows.withColumn("sketch", F.arrow_udf(sketches, SKETCH)("text")).select("doc_id", "sketch.*"),
+        rows.withColumn("sketch", F.arrow_udf(sketch, SKETCH)("text")).select("doc_id", "sketch.*"),
         "sketches",
     )
     same = sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
