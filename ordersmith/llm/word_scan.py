@@ -99,8 +99,8 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.nd
     return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
 
 
-def scan_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """All words of the texts that ``text_bytes`` gave; ``lower`` ignores the case of A-Z."""
+def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in the bytes that ``text_bytes`` gave."""
     inside = ~SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -108,7 +108,12 @@ def scan_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     begins = offsets[(offsets > 0) & (offsets < len(data))]
     first[begins] = inside[begins]
     last[begins - 1] = inside[begins - 1]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def scan_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
+    """All words of the texts that ``text_bytes`` gave; ``lower`` ignores the case of A-Z."""
+    start, end = word_ranges(data, offsets)
     values = np.where(SPACE, np.uint64(0), BYTE_VALUE[LOWER] if lower else BYTE_VALUE)
     return Words(start, end, hash_runs(data, start, values), np.searchsorted(start, offsets))
 
