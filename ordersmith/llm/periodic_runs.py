@@ -9,12 +9,15 @@ period holds.  Spark then brings the fragments of one text and period together a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from ordersmith.llm.staging import stage
 from ordersmith.llm.word_scan import SPACE, slices, text_bytes, word_ranges
@@ -28,6 +31,7 @@ FINEST = 8
 AGREE = FINEST
 FRAGMENTS = "array<struct<period: long, start: long, end: long>>"
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]+"
 ADDED = ("runs", "collapsed")
 
 
@@ -161,14 +165,18 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
     return joined.where(long_enough).groupBy("id", "start", "end").agg(F.min("period").alias("period"))
 
 
-def collapsed_text(text: Column, runs: Column) -> Column:
-    """The words joined by single blanks, without those that a run repeats after its first period."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-
-    def first_time(_: Column, i: Column) -> Column:
-        return ~F.exists(runs, lambda r: (i >= r["start"] + r["period"]) & (i < r["start"] + r["length"]))
-
-    return F.array_join(F.filter(words, first_time), " ")
+def collapse(texts: pd.Series, runs: pd.Series) -> pd.Series:
+    """The words of each text joined by blanks, without those that a run repeats."""
+    collapsed = []
+    for text, own in zip(texts, runs):
+        words = re.findall(WORD, text)
+        repeated = bytearray(len(words))
+        for run in own:
+            repeated[run["start"] + run["period"] : run["start"] + run["length"]] = b"\1" * (
+                run["length"] - run["period"]
+            )
+        collapsed.append(" ".join(word for word, again in zip(words, repeated) if not again))
+    return pd.Series(collapsed)
 
 
 def find_runs(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -184,11 +192,13 @@ def find_runs(documents: DataFrame, text: str = "text") -> DataFrame:
     own = documents.drop(*taken)
     whole = F.struct(*(F.col(f"`{x}`") for x in own.columns)).alias("row")
     whole_text = F.col(f"`{text}`")
-    solve = F.arrow_udf(run_fragments, FRAGMENTS)
+    # evaluated once, not again for a filter on the fragments
+    solve = F.arrow_udf(run_fragments, FRAGMENTS).asNondeterministic()
     solved = own.select(whole, whole_text.alias("text"), solve(whole_text).alias("fragments"))
     none = F.array().cast("array<struct<start: long, length: long, period: long>>")
     # only texts with fragments are moved to meet their runs
-    plain = solved.where(F.size("fragments") == 0).select("row", "text", none.alias("runs"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), F.lit(SPACES), F.lit(" ")))
+    plain = solved.where(F.size("fragments") == 0).select("row.*", none.alias("runs"), words.alias("collapsed"))
     marked = stage(solved.where(F.size("fragments") > 0).withColumn("id", F.sha2("text", 256)), "texts-with-runs")
     runs = (
         join_fragments(marked.select("id", F.inline("fragments")))
@@ -200,5 +210,4 @@ def find_runs(documents: DataFrame, text: str = "text") -> DataFrame:
         )
     )
     met = marked.join(runs, "id", "left").select("row", "text", F.coalesce("runs", none).alias("runs"))
-    every = plain.union(met)
-    return every.select("row.*", "runs", collapsed_text(F.col("text"), F.col("runs")).alias("collapsed"))
+    return plain.union(met.select("row.*", "runs", pandas_udf(collapse, "string")("text", "runs").alias("collapsed")))
