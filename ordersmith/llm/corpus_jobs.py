@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersmith import workspace
 from ordersmith.llm import byte_pairs, nearest_vectors, near_copies, packing, page_text
-from ordersmith.llm import quality_rules, secret_scan, sharding, token_files, url_filter
+from ordersmith.llm import quality_rules, repeated_text, secret_scan, sharding, token_files, url_filter
 from ordersmith.llm.tokens import ids_crc32, read_file
 from ordersmith.sources.catalog import table_path
 
@@ -121,3 +121,16 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur elsewhere too."""
+    found = repeated_text.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), length=200)
+    sizes = F.transform("removed", lambda x: x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -35,7 +35,9 @@ class Words(NamedTuple):
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The column in runs of whole texts of about ``most`` bytes; nulls become empty texts."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    kind = pa.large_binary() if binary else pa.large_string()
+    column = pc.fill_null(column.cast(kind), pa.scalar("", kind))
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset :][: len(column) + 1]
     at = 0
     while at < len(column):
