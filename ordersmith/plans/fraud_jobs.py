@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersmith.operators import fraud
+from ordersmith.operators.velocity import trailing_totals
 from ordersmith.sources.catalog import read_table
 
 log = logging.getLogger(__name__)
@@ -129,3 +130,32 @@ def fraud_cost_threshold(spark: SparkSession, root: str, review_cost: float = 5.
     scores = fraud.train_and_score(cards).scores
     held = scores.join(cards.select("txn_id", "amount"), "txn_id")
     return fraud.cost_threshold(held, review_cost=review_cost)
+
+
+CARD_VELOCITY_FEATURES_SQL = """
+WITH p AS (
+  SELECT txn_id, card_id, txn_time,
+    CASE WHEN isnan(amount) THEN NULL ELSE round(CAST(amount AS DECIMAL(38,18)), 2) END AS cents
+  FROM card_transactions
+)
+SELECT a.txn_id,
+  COUNT(b.txn_id) FILTER (WHERE b.txn_time >= a.txn_time - INTERVAL 1 HOUR) AS payments_1h,
+  CAST(COALESCE(SUM(b.cents) FILTER (WHERE b.txn_time >= a.txn_time - INTERVAL 1 HOUR), 0) AS DOUBLE) AS amount_1h,
+  COUNT(b.txn_id) AS payments_24h,
+  CAST(COALESCE(SUM(b.cents), 0) AS DOUBLE) AS amount_24h
+FROM p a LEFT JOIN p b ON a.card_id = b.card_id AND b.txn_time < a.txn_time
+  AND b.txn_time >= a.txn_time - INTERVAL 24 HOUR
+GROUP BY a.txn_id
+"""
+
+
+def card_velocity_features(
+    spark: SparkSession, root: str, short_seconds: int = 3600, long_seconds: int = 86400
+) -> DataFrame:
+    """Per payment, how often and for how much its card was used in the hour and the day before.
+
+    A card that is suddenly used very often is a common sign of fraud.
+    """
+    spans = {"1h": short_seconds, "24h": long_seconds}
+    found = trailing_totals(_cards(spark, root), "txn_id", "card_id", "txn_time", "amount", spans)
+    return found.withColumnsRenamed({f"count_{x}": f"payments_{x}" for x in spans})

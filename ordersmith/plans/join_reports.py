@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.operators.baskets import pairs_together
 from ordersmith.operators.joins import (
     customers_without_orders as anti_customers,
 )
@@ -229,3 +230,27 @@ def products_sold_first_month_only(
         .where((F.col("a") > 0) & (F.col("b") == 0))
         .select("product_id")
     )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (
+  SELECT DISTINCT order_item_order_id AS o, order_item_product_id AS p FROM order_lines
+), n AS (
+  SELECT p, COUNT(*) AS orders FROM h GROUP BY p
+), t AS (
+  SELECT a.p AS product_a, b.p AS product_b, COUNT(*) AS orders_together
+  FROM h a JOIN h b ON a.o = b.o AND a.p < b.p GROUP BY a.p, b.p HAVING COUNT(*) >= 2
+)
+SELECT product_a, product_b, orders_together,
+  orders_together / a.orders AS share_of_a, orders_together / b.orders AS share_of_b,
+  CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT o) FROM h)
+    / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM t JOIN n a ON a.p = product_a JOIN n b ON b.p = product_b
+"""
+
+
+def products_bought_together(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    """Products bought in the same order: how often, and how much more often than by chance."""
+    lines = read_table(spark, root, "order_lines")
+    pairs = pairs_together(lines, "order_item_order_id", "order_item_product_id", min_orders)
+    return pairs.withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators import warehouse as wh
+from ordersmith.operators.history import state_history
 from ordersmith.sources import files as sources
 from ordersmith.sources.catalog import RETAIL_ORDERS, read_table
 from ordersmith.workspace import unique_name
@@ -175,6 +176,14 @@ def residents_apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name)
 
 
+def residents_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each resident had, with the time from which and until which it held.
+
+    The table as of any moment is the rows with valid_from (or null) up to it and valid_to after it.
+    """
+    return state_history(read_table(spark, root, "residents"), read_table(spark, root, "resident_changes"))
+
+
 def residents_compact(spark: SparkSession, root: str, files_per_bucket: int = 1) -> DataFrame:
     """The residents table rewritten with one file per bucket (so at most ``files_per_bucket``)."""
     if files_per_bucket < 1:
