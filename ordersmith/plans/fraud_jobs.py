@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import logging
 
+from collections.abc import Mapping
+
+from pyspark.ml.base import Estimator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordersmith import workspace
 from ordersmith.operators import fraud
+from ordersmith.operators.fraud_models import cost_sensitive_scores, decision_cost, select_model
 from ordersmith.operators.velocity import trailing_totals
 from ordersmith.sources.catalog import read_table
 
@@ -94,10 +100,11 @@ def fraud_score(spark: SparkSession, root: str) -> DataFrame:
     share, the value a useless model would reach.
     """
     result = fraud.train_and_score(_cards(spark, root))
-    area = result.held_out_auprc.first()[0]
-    share = result.held_out_fraud_share.first()[0]
+    scores = workspace.saved(result.scores, "fraud-scores")
+    share = F.avg(F.col("class").cast("double"))
+    area, share = fraud.auprc(scores, "score").crossJoin(scores.agg(share)).first()
     log.info("fraud model: held-out AUPRC %s, held-out fraud share %s", area, share)
-    return result.scores
+    return scores
 
 
 def fraud_pr_curve(spark: SparkSession, root: str, score: str = "amount") -> DataFrame:
@@ -159,3 +166,26 @@ def card_velocity_features(
     spans = {"1h": short_seconds, "24h": long_seconds}
     found = trailing_totals(_cards(spark, root), "txn_id", "card_id", "txn_time", "amount", spans)
     return found.withColumnsRenamed({f"count_{x}": f"payments_{x}" for x in spans})
+
+
+def fraud_cost_sensitive_score(spark: SparkSession, root: str, review_cost: float = 5.0) -> DataFrame:
+    """Held-out payments scored by a model of what misjudging them costs; flagged if worth a check.
+
+    The held-out cost is logged beside the costs of checking nothing and everything, and the area
+    under the precision-recall curve.
+    """
+    scored = cost_sensitive_scores(_cards(spark, root), review_cost)
+    scored = workspace.saved(scored.select("txn_id", "class", "score", "flagged", "weight"), "cost-scores")
+    cost, area = decision_cost(scored).first(), fraud.auprc(scored, "score").first()[0]
+    log.info(
+        "cost-sensitive fraud model: held-out cost %s (none checked %s, all checked %s), AUPRC %s", *cost, area
+    )
+    return scored.drop("weight")
+
+
+def fraud_model_selection(
+    spark: SparkSession, root: str, candidates: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Fraud classifiers compared by cross-validation, and the best one's held-out result."""
+    columns = "model string, folds_judged int, mean_auprc double, chosen boolean, heldout_auprc double"
+    return spark.createDataFrame(select_model(_cards(spark, root), candidates), columns)

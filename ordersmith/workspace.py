@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +42,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe name (table, view, database) unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the shared root and read back, for results that several steps use."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
