@@ -95,7 +95,7 @@ def load_delimited_table(
     qualified = f"{database}.{table}"
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {qualified} ({schema}) USING csv
-        OPTIONS (sep ',', quote '"', escape '"', nullValue '\\\\N',
+        OPTIONS (sep ',', quote '"', escape '"', nullValue '\\\\N', multiLine 'true', lineSep '\\n',
                  ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"""
     )
     sources.read_csv_declared(spark, files, schema).write.insertInto(qualified)
@@ -185,10 +185,10 @@ def residents_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def residents_compact(spark: SparkSession, root: str, files_per_bucket: int = 1) -> DataFrame:
-    """The residents table rewritten with one file per bucket (so at most ``files_per_bucket``)."""
+    """The residents table rewritten with at most ``files_per_bucket`` files in each bucket."""
     if files_per_bucket < 1:
         raise ValueError("files_per_bucket must be at least 1")
     name, _ = _new_residents(spark, root)
-    rewritten = wh.compacted(spark.table(name), "city", RESIDENT_BUCKETS)
+    rewritten = wh.compacted(spark.table(name), "city", RESIDENT_BUCKETS, files_per_bucket)
     wh.publish_version(spark, name, rewritten, "city", RESIDENT_BUCKETS)
     return spark.table(name)

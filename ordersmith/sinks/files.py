@@ -14,12 +14,21 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 
 
+#: Files of text with line breaks can't be split for reading, so none grows beyond this.
+CSV_FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
-    """Comma-separated files; a null is written \\N, an empty string as a quoted empty field."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower()).csv(path)
+    """Comma-separated files; a null is written \\N, an empty string as a quoted empty field.
+
+    Text may hold line breaks.
+    """
+    writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS)
+    writer.option("header", str(header).lower()).csv(path)
 
 
 def write_text_lines(

@@ -4,12 +4,14 @@ import re
 import tempfile
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.operators import warehouse as wh
 from ordersmith.plans import warehouse_jobs as wj
 from ordersmith.sinks.files import write_csv
-from ordersmith.sources.catalog import read_table
+from ordersmith.sources.catalog import RETAIL_ORDERS, read_table
+from ordersmith.sources.files import read_csv_declared
 from ordersmith.workspace import unique_name
 from tests.oracle import assert_same_rows
 
@@ -97,12 +99,13 @@ def test_update_and_delete_leave_null_conditions_alone(spark):
     assert sorted(tuple(r) for r in swapped.collect()) == [(1, "a", None), (2, "X", "b")]
 
 
-def test_residents_compact(spark, tables):
-    df = wj.residents_compact(spark, tables)
+@pytest.mark.parametrize("files_per_bucket", [1, 4])
+def test_residents_compact(spark, tables, files_per_bucket):
+    df = wj.residents_compact(spark, tables, files_per_bucket)
     assert_same_rows(df, tables, wj.RESIDENTS_SQL)
     files = {r.f for r in df.select(F.input_file_name().alias("f")).collect()}
     per_bucket = Counter(_bucket_of_file(f) for f in files)
-    assert all(n <= 1 for n in per_bucket.values())
+    assert set(per_bucket.values()) == {files_per_bucket}
     cities = defaultdict(set)
     for r in df.select("city", F.input_file_name().alias("f")).collect():
         cities[r.city].add(_bucket_of_file(r.f))
@@ -131,3 +134,14 @@ def test_orders_table_load_appends(spark, tables):
 def test_shoppers_table_load(spark, tables):
     df = wj.shoppers_table_load(spark, tables)
     assert_same_rows(df, tables, wj.SHOPPERS_TABLE_LOAD_SQL)
+
+
+def test_orders_table_load_keeps_line_breaks(spark):
+    files = tempfile.mkdtemp(prefix="orders-files-") + "/f"
+    # Made-up orders whose text holds line breaks, quotes and blanks.
+    rows = [(1, "a\nb", None, "x"), (2, "\r\n", 5, ' "q",\n'), (3, None, 6, ""), (4, "\n", 7, "c")]
+    orders = spark.createDataFrame(rows, RETAIL_ORDERS)
+    write_csv(orders, files)
+    loaded = wj.load_delimited_table(spark, files, unique_name("db"), "orders")
+    assert sorted(tuple(r) for r in loaded.collect()) == rows
+    assert sorted(tuple(r) for r in read_csv_declared(spark, files, RETAIL_ORDERS).collect()) == rows
