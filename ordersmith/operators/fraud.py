@@ -120,7 +120,7 @@ def train_and_score(cards: DataFrame, label: str = "class") -> ScoredHoldout:
     return ScoredHoldout(scored, model)
 
 
-def pr_curve(scored: DataFrame, score: str, label: str = "class", ranges: int = 64) -> DataFrame:
+def pr_curve(scored: DataFrame, score: str, label: str = "class", ranges: int | None = None) -> DataFrame:
     """Precision and recall at every distinct score threshold (rows with null score left out).
 
     Columns: threshold, tp, fp, recall, precision, plus the threshold's own positives and

@@ -20,15 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bisect(cuts: Sequence[Column], key: Column, lo: int = 0, hi: int | None = None) -> Column:
-    """How many of the sorted ``cuts`` are <= ``key``, as nested ``CASE`` expressions that test
-    about log2(len(cuts)) cut points per row (a missing cut point counts as above every key)."""
-    hi = len(cuts) if hi is None else hi
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(cuts[mid - 1] <= key, _bisect(cuts, key, mid, hi)).otherwise(_bisect(cuts, key, lo, mid - 1))
+from ordersmith.operators.running import cuts_up_to, range_count
 
 
 def row_number_within(
@@ -37,7 +29,7 @@ def row_number_within(
     keys: Sequence[Column],
     out: str = "position",
     hot_rows: int | None = 100_000,
-    ranges: int = 64,
+    ranges: int | None = None,
     sample_per_range: int = 100,
     max_hot_groups: int = 10_000,
 ) -> DataFrame:
@@ -46,7 +38,9 @@ def row_number_within(
     Rows are ordered by ``keys`` ascending (nulls first); express a descending or nulls-last
     order through the keys themselves (a negated value, a null flag before it).  With
     ``hot_rows=None`` every group is numbered by the plain window (no hot-group handling).
+    ``ranges`` is by default the session's number of shuffle partitions.
     """
+    ranges = ranges or range_count(df)
     order = [k.asc_nulls_first() for k in keys]
     plain = Window.partitionBy(group).orderBy(*order)
     if hot_rows is None:
@@ -86,7 +80,7 @@ def row_number_within(
         )
     ).scalar()
     cuts = [F.try_element_at("_cuts", F.lit(i)) for i in range(1, ranges)]
-    tagged = hot.withColumn("_cuts", cut_points).withColumn("_range", _bisect(cuts, key)).drop("_cuts")
+    tagged = hot.withColumn("_cuts", cut_points).withColumn("_range", cuts_up_to(cuts, key)).drop("_cuts")
 
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))

@@ -11,27 +11,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def range_count(df: DataFrame) -> int:
+    """As many ranges as the session shuffles data into, which is set to fit the data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cuts_up_to(cuts: Sequence[Column], key: Column, lo: int = 0, hi: int | None = None) -> Column:
+    """How many of the sorted ``cuts`` are <= ``key``, as nested ``CASE`` expressions that test
+    about log2(len(cuts)) cut points per row (a missing cut point counts as above every key)."""
+    hi = len(cuts) if hi is None else hi
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(cuts[mid - 1] <= key, cuts_up_to(cuts, key, mid, hi)).otherwise(cuts_up_to(cuts, key, lo, mid - 1))
+
+
 def running_totals_descending(
     df: DataFrame,
     key: str,
     columns: Sequence[str],
-    ranges: int = 64,
+    ranges: int | None = None,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """``df`` with ``cum_<c>``: the sum of ``c`` over all rows whose ``key`` is >= this row's.
 
-    ``key`` must be unique per row (aggregate to one row per key first) and not null.
+    ``key`` must be unique per row (aggregate to one row per key first) and not null.  ``ranges``
+    is by default the session's number of shuffle partitions.
     """
+    ranges = ranges or range_count(df)
     probs = [i / ranges for i in range(1, ranges)]
     # Cut points as a scalar subquery: computed once and shipped to every task as a value.
-    bounds = df.agg(F.percentile_approx(key, probs, accuracy)).scalar()
-    # Range number: how many cut points lie at or above the key, so range 0 holds the largest keys.
-    above = [F.when(F.col("_bounds")[i] >= F.col(key), 1).otherwise(0) for i in range(len(probs))]
-    range_number = sum(above[1:], above[0]) if above else F.lit(0)
+    quantiles = F.percentile_approx(key, probs, accuracy) if probs else F.array()
+    bounds = df.agg(quantiles).scalar()
+    # Range 0 holds the largest keys.
+    cuts = [F.try_element_at("_bounds", F.lit(i)) for i in range(1, ranges)]
+    range_number = F.lit(len(cuts)) - cuts_up_to(cuts, F.col(key))
     ranged = df.withColumn("_bounds", bounds).withColumn("_range", range_number).drop("_bounds")
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
