@@ -91,35 +91,41 @@ def host_name(host: Column) -> Column:
 def frequent_lines(
     documents: DataFrame, text: str = "text", host: str = "source", at_least: int = 10
 ) -> DataFrame:
-    """For each text that has any, the keys of its lines that over ``at_least`` texts of its host carry.
+    """For each text that has any, its lines that over ``at_least`` texts of its host carry.
 
     Exact copies of a text count once, so being copied doesn't make a text's lines frequent.
     Blank lines have no key.  A null host is the host "".  Columns: host string, text_key bigint,
-    frequent array<bigint>; an array is at most as long as its text has lines.
+    repeated bigint (the words in those lines) and frequent array<bigint> (the lines' keys, at most
+    as many as the text has lines).
     """
-    lines = documents.select(
-        host_name(F.col(host)).alias("host"),
-        text_key(F.col(text)).alias("text_key"),
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.filter(text_lines(F.col(text)), lambda x: F.btrim(x, F.lit(" \t\r")) != ""),
-                    line_key,
-                )
-            )
-        ).alias("line"),
+    lines = (
+        documents.select(
+            host_name(F.col(f"`{host}`")).alias("host"),
+            text_key(F.col(f"`{text}`")).alias("text_key"),
+            F.posexplode(text_lines(F.col(f"`{text}`"))).alias("place", "line"),
+        )
+        .where(F.btrim("line", F.lit(" \t\r")) != "")
+        .select(
+            "host",
+            "text_key",
+            "place",
+            line_key(F.col("line")).alias("line"),
+            F.regexp_count("line", F.lit(WORD)).alias("words"),
+        )
     )
     frequent = (
-        lines.distinct()
+        lines.select("host", "text_key", "line")
+        .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("found"))
         .where(F.col("found") > at_least)
         .select("host", "line")
     )
     # a host's lines are dealt out one by one; adaptive execution splits a line that very many carry
-    found = lines.join(stage(frequent, "frequent-lines"), ["host", "line"])
+    found = lines.join(stage(frequent, "frequent-lines"), ["host", "line"]).distinct()
+    words = F.sum("words").alias("repeated")
     return stage(
-        found.groupBy("host", "text_key").agg(F.collect_set("line").alias("frequent")), "marked-texts"
+        found.groupBy("host", "text_key").agg(words, F.collect_set("line").alias("frequent")), "marked-texts"
     )
 
 
@@ -141,36 +147,35 @@ def judge_documents(
     gives an empty one.
     """
     added = [x.split()[0] for x in COUNTS.split(", ")] + ["clean_text", "base_failed", "kept"]
-    own = documents.drop(*(x for x in added if x not in (text, host)))
-    frequent = frequent_lines(own, text, host, at_least).select(
-        F.col("host").alias("_host"), F.col("text_key").alias("_text_key"), F.col("frequent").alias("_frequent")
-    )
-    # only texts that probably have frequent lines are moved to meet them
-    marked = bloom_filter(
-        frequent.select(F.xxhash64("_host", "_text_key").alias("key")), 0.01, most_bits=FILTER_BITS
-    ).passes(F.xxhash64(host_name(F.col(host)), text_key(F.col(text))))
-    same = (host_name(F.col(host)) == F.col("_host")) & (text_key(F.col(text)) == F.col("_text_key"))
-    met = own.where(marked).join(frequent, same, "left").select(*own.columns, "_frequent")
-    others = own.where(~marked).withColumn("_frequent", F.lit(None).cast("array<bigint>"))
+    own = documents.drop(*(x for x in documents.columns if x.lower() in added and x not in (text, host)))
+    frequent = frequent_lines(own, text, host, at_least)
+    helpers = ["host", "text_key", "repeated", "frequent", "counts"]
+    apart = max(map(len, own.columns)) * "_"  # makes names that no input column has
+    its_host, its_key, repeated, keys, counts = (F.col(apart + x) for x in helpers)
+    frequent = frequent.toDF(*(apart + x for x in helpers[:4]))
     # evaluated once, not again for a filter on the verdict
     once = F.arrow_udf(text_counts, COUNTS).asNondeterministic()
-    repeated = F.filter(
-        text_lines(F.col(text)),
-        lambda x: F.coalesce(F.array_contains("_frequent", line_key(x)), F.lit(False)),
-    )
-    rest = F.filter(text_lines(F.col(text)), lambda x: ~F.array_contains("_frequent", line_key(x)))
-    counted = (
-        met.union(others)
-        .withColumn("_counts", once(F.col(text)))
-        .withColumn("_repeated", F.regexp_count(F.array_join(repeated, "\n"), F.lit(WORD)))
-    )
-    clean = F.when(F.col("_frequent").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text))
-    words = F.col("_counts.n_words")
-    failed = (words < 50) | (100 * F.col("_counts.n_repeat_words") > 50 * words)
-    return counted.select(
-        *own.columns,
-        "_counts.*",
-        clean.alias("clean_text"),
+    whole, key = F.col(f"`{text}`"), text_key(F.col(f"`{text}`"))
+    host_of = host_name(F.col(f"`{host}`"))
+    # only texts that probably have frequent lines are moved to meet them, and of those only the
+    # columns that are used later
+    marked = bloom_filter(
+        frequent.select(F.xxhash64(its_host, its_key).alias("key")), 0.01, most_bits=FILTER_BITS
+    ).passes(F.xxhash64(host_of, key))
+    numbered = {apart + "counts": once(whole), apart + "own_host": host_of, apart + "own_key": key}
+    same = (F.col(apart + "own_host") == its_host) & (F.col(apart + "own_key") == its_key)
+    columns = [*(F.col(f"`{x}`") for x in own.columns), counts]
+    met = own.where(marked).withColumns(numbered).join(frequent, same, "left").select(*columns, repeated, keys)
+    others = own.where(~marked).withColumn(apart + "counts", once(whole))
+    none = [F.lit(None).cast(frequent.schema[apart + x].dataType).alias(apart + x) for x in helpers[2:4]]
+    unmarked = others.select(*columns, *none)
+    rest = F.filter(text_lines(whole), lambda x: ~F.array_contains(keys, line_key(x)))
+    words = counts["n_words"]
+    failed = (words < 50) | (100 * counts["n_repeat_words"] > 50 * words)
+    return met.union(unmarked).select(
+        *columns[:-1],
+        *(counts[x].alias(x) for x in added[:5]),
+        F.when(keys.isNotNull(), F.array_join(rest, "\n")).otherwise(whole).alias("clean_text"),
         failed.alias("base_failed"),
-        (~failed & (words - F.col("_repeated") >= left * words)).alias("kept"),
+        (~failed & (words - F.coalesce(repeated, F.lit(0)) >= left * words)).alias("kept"),
     )

@@ -6,6 +6,7 @@ object per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 STRETCH = 1 << 17
+LONG_RUN = 40
 SLICE_BYTES = 2 << 20
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256)
@@ -86,7 +88,8 @@ def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """A hash of each run of bytes, from its start to the next; a byte of value 0 doesn't count.
 
-    The runs are taken in pieces of about STRETCH bytes.
+    The runs are taken in pieces of about STRETCH bytes.  Long runs with the same sum are easily
+    built, so those get a cryptographic hash.
     """
     hashes = []
     first = 0
@@ -98,7 +101,14 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.nd
         runs = starts[first:until] - begin
         hashes.append(mix(np.add.reduceat(values[part] * up, runs) * down[runs]))
         first = until
-    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+    result = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+    ends = np.append(starts[1:], len(data))
+    for i in np.flatnonzero(ends - starts > LONG_RUN).tolist():
+        run = values[data[starts[i] : ends[i]]]
+        run = run[run != 0]
+        if len(run) > LONG_RUN:
+            result[i] = int.from_bytes(hashlib.blake2b(run.tobytes(), digest_size=8).digest(), "little")
+    return result
 
 
 def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
