@@ -1,10 +1,10 @@
 """Secrets in texts: known patterns, and a small convolutional network for what they miss.
 
 The patterns find assignments to a password or token, access keys and long hexadecimal runs.
-Every other run of key characters with a digit is a candidate.  A network over its characters
-and those around it, fitted on candidates that the patterns label, says how likely it is a
-secret.  Scores are calibrated on held-out findings, and the threshold is the highest that still
-finds a given share of them.
+Every other long run of key characters is a candidate.  A network over windows of its characters
+and those around them, fitted on windows that the patterns label, says how likely it holds a
+secret.  Scores are calibrated on all held-out findings of the corpus, and the threshold is the
+highest that still finds a given share of them.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ PATTERNS = (
 )
 ASSIGNED = ("passw", "secret", "token", "key")
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile(r"[0-9]")
 
 AROUND, HEAD = 16, 32
 WINDOW = 2 * AROUND + HEAD
@@ -58,7 +57,13 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in KEY_RUN.finditer(text) if DIGIT.search(text, *m.span())]
+    return [m.span() for m in KEY_RUN.finditer(text)]
+
+
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping parts of a candidate, each of at most HEAD characters, that cover all of it."""
+    last = max(start, end - HEAD)
+    return [(at, min(at + HEAD, end)) for at in (*range(start, last, HEAD // 2), last)]
 
 
 def overlapping(spans: list[tuple[int, int]], known: list[Span]) -> list[bool]:
@@ -69,7 +74,7 @@ def overlapping(spans: list[tuple[int, int]], known: list[Span]) -> list[bool]:
 
 
 def window(text: str, start: int, end: int) -> str:
-    """The candidate's first characters between those before and after it, in fixed places."""
+    """A piece of a candidate between the characters before and after it, in fixed places."""
     before = text[max(0, start - AROUND) : start].rjust(AROUND)
     return before + text[start : min(end, start + HEAD)].ljust(HEAD) + text[end : end + AROUND].ljust(AROUND)
 
@@ -80,6 +85,10 @@ def as_symbols(windows: list[str]) -> np.ndarray:
     return np.where((codes >= 32) & (codes < 127), codes.astype(np.int64) - 31, 0)
 
 
+def blank_surroundings(symbols: np.ndarray, rows: np.ndarray | slice) -> None:
+    symbols[rows, :AROUND] = symbols[rows, -AROUND:] = 1
+
+
 class SecretModel(NamedTuple):
     """Character filters with their greatest responses weighed, a scale, and a threshold."""
 
@@ -101,32 +110,35 @@ class SecretModel(NamedTuple):
     def raw(self, symbols: np.ndarray) -> np.ndarray:
         return np.maximum(self.responses(symbols)[0], 0) @ self.weights[:-1] + self.weights[-1]
 
-    def probability(self, windows: list[str]) -> np.ndarray:
-        """Calibrated probability that each window's candidate is a secret."""
+    def scores(self, windows: list[str]) -> np.ndarray:
+        """Scores with the surroundings or without them, whichever is higher: a path before a key
+        may look harmless."""
         parts = [np.zeros(0)]
         for at in range(0, len(windows), 512):
-            raw = self.raw(as_symbols(windows[at : at + 512]))
-            parts.append(sigmoid(self.scale[0] * raw + self.scale[1]))
+            symbols = as_symbols(windows[at : at + 512])
+            around = self.raw(symbols)
+            blank_surroundings(symbols, slice(None))
+            parts.append(np.maximum(around, self.raw(symbols)))
         return np.concatenate(parts)
 
+    def probability(self, windows: list[str]) -> np.ndarray:
+        """Calibrated probability that each window holds a secret."""
+        return sigmoid(self.scale[0] * self.scores(windows) + self.scale[1])
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_model(
-    windows: list[str], labels: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 3
-) -> SecretModel:
-    """Fit on four fifths of the findings, calibrate and set the threshold on the rest.
+def fit_model(windows: list[str], labels: np.ndarray, epochs: int = 12, seed: int = 3) -> SecretModel:
+    """Fit the network; ``calibrated`` then gives its scale and threshold.
 
     Half of the windows are shown with their surroundings blanked, so that the network learns
     what secrets look like, not only the words before them.
     """
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(windows))
-    symbols, labels = as_symbols(windows)[order], np.asarray(labels, float)[order]
-    held = np.arange(len(order)) % 5 == 0
-    train, target = symbols[~held], labels[~held]
+    train, target = as_symbols(windows)[order], np.asarray(labels, float)[order]
     share = np.array([1 / max((target == y).sum(), 1) for y in (0, 1)])
     model = SecretModel(
         draw.normal(0, 0.1, (WIDTH, SYMBOLS, FILTERS)).astype(np.float32),
@@ -141,7 +153,7 @@ def fit_model(
         for batch in np.array_split(draw.permutation(len(train)), max(1, len(train) // 64)):
             x, y = train[batch].copy(), target[batch]
             blank = draw.random(len(x)) < 0.5
-            x[blank, :AROUND] = x[blank, -AROUND:] = 1
+            blank_surroundings(x, blank)
             response, at = model.responses(x)
             active = np.maximum(response, 0)
             error = sigmoid(active @ model.weights[:-1] + model.weights[-1]) - y
@@ -157,29 +169,47 @@ def fit_model(
                 square += 0.01 * (change**2 - square)
                 rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 value -= (rate * mean / (np.sqrt(square) + 1e-8)).astype(value.dtype)
-    return calibrated(model, symbols[held], labels[held], recall)
+    return model
 
 
-def calibrated(model: SecretModel, symbols: np.ndarray, labels: np.ndarray, recall: float) -> SecretModel:
-    """Fit scale and shift of the scores to the labels; then the highest threshold with ``recall``."""
-    raw = model.raw(symbols)
+def calibrated(
+    model: SecretModel, raw: np.ndarray, labels: np.ndarray, counts: np.ndarray, recall: float
+) -> SecretModel:
+    """Fit scale and shift of the scores to the labels; then the highest threshold with ``recall``.
+
+    ``raw`` holds different scores and ``counts`` how many findings have each.
+    """
+    share = counts / counts.sum()
     a, b = 1.0, 0.0
     for _ in range(500):
-        error = sigmoid(a * raw + b) - labels
-        a -= 0.05 * (float((error * raw).mean()) + 0.01 * a)
-        b -= 0.05 * float(error.mean())
-    found = np.sort(sigmoid(a * raw + b)[labels == 1])
-    threshold = found[int((1 - recall) * len(found))] if len(found) else 1.0
-    return model._replace(scale=(a, b), threshold=max(float(threshold), 0.5))
+        error = (sigmoid(a * raw + b) - labels) * share
+        a = max(a - 0.05 * (float((error * raw).sum()) + 0.01 * a), 0.01)
+        b -= 0.05 * float(error.sum())
+    order = np.argsort(-raw)
+    found = np.cumsum((counts * labels)[order])
+    lowest = raw[order][np.searchsorted(found, recall * found[-1])]
+    return model._replace(scale=(a, b), threshold=float(sigmoid(a * lowest + b)))
+
+
+def without_names(text: str) -> str:
+    """The text with blanks for the words that give away an assigned secret, as those are known already."""
+    pattern, value, least = PATTERNS[0]
+    if not any(x in text.lower() for x in ASSIGNED):
+        return text
+    return pattern.sub(
+        lambda m: " " * (m.start(value) - m.start()) + m[value] if len(m[value]) >= least else m[0], text
+    )
 
 
 def labelled_windows(texts: pa.Array) -> pa.Array:
+    """Windows of all candidates, and whether a pattern finds them; the network learns the secrets' looks."""
     rows = []
     for x in texts:
-        text = x.as_py() or ""
-        spans = candidates(text)
-        known = known_secrets(text) if spans else []
-        marks = zip(spans, overlapping(spans, known), strict=True)
+        whole = x.as_py() or ""
+        text = without_names(whole)
+        parts = [part for span in candidates(text) for part in pieces(*span)]
+        known = known_secrets(whole) if parts else []
+        marks = zip(parts, overlapping(parts, known), strict=True)
         rows.append([{"window": window(text, *s), "secret": secret} for s, secret in marks])
     return pa.array(rows, pa.list_(pa.struct([("window", pa.string()), ("secret", pa.bool_())])))
 
@@ -187,31 +217,48 @@ def labelled_windows(texts: pa.Array) -> pa.Array:
 def train_on(
     documents: DataFrame, text: str = "text", most: int = 4000, recall: float = 0.98
 ) -> SecretModel | None:
-    """Fit a model on at most ``most`` candidates of each label, chosen by hash from all texts.
+    """Fit a model on at most ``most`` findings of each label, chosen by hash from all texts.
 
-    None if either label has fewer than 10 distinct candidates, too few to learn from.
+    A fifth of the distinct findings, however many there are, is held out; all of it sets scale and
+    threshold, so that at least ``recall`` of the held-out secrets pass.  None if either label has
+    fewer than 10 findings to learn from, or none held out.
     """
     label = F.arrow_udf(labelled_windows, "array<struct<window string, secret boolean>>")
     found = stage(documents.select(F.explode(label(F.col(text))).alias("x")).select("x.*").distinct(), "findings")
+    place = F.xxhash64("window")
+    held_out = F.pmod(place, F.lit(5)) == 0
     sample = [
-        found.where(F.col("secret") == secret).orderBy(F.xxhash64("window"), "window").limit(most).collect()
+        found.where(~held_out & (F.col("secret") == secret)).orderBy(place, "window").limit(most).collect()
         for secret in (False, True)
     ]
     if min(map(len, sample)) < 10:
         return None
     rows = sample[0] + sample[1]
-    return fit_model([r["window"] for r in rows], np.array([r["secret"] for r in rows]), recall)
+    model = fit_model([r["window"] for r in rows], np.array([r["secret"] for r in rows]))
+
+    def score(windows: pa.Array) -> pa.Array:
+        # hundredths within fixed bounds, so that a histogram of any number of findings is small
+        return pa.array(np.floor(np.clip(model.scores(windows.to_pylist()), -50, 50) * 100).astype(np.int64))
+
+    scored = found.where(held_out).select(F.arrow_udf(score, "long")("window").alias("score"), "secret")
+    cells = scored.groupBy("score", "secret").count().collect()
+    if len({x["secret"] for x in cells}) < 2:
+        return None
+    raw, labels, counts = np.array([(x["score"] / 100, x["secret"], x["count"]) for x in cells], float).T
+    return calibrated(model, raw, labels, counts, recall)
 
 
 def secret_spans(text: str, model: SecretModel | None) -> list[Span]:
+    """Known secrets, and the candidates of which any piece is likely to be one."""
     known = known_secrets(text)
     if model is None:
         return known
     spans = candidates(text)
     others = [s for s, secret in zip(spans, overlapping(spans, known), strict=True) if not secret]
-    chances = model.probability([window(text, *s) for s in others])
-    found = [(*s, "model") for s, p in zip(others, chances, strict=True) if p >= model.threshold]
-    return sorted(known + found, key=lambda x: (x[0], KINDS.index(x[2])))
+    parts = [(span, part) for span in others for part in pieces(*span)]
+    chances = model.probability([window(text, *part) for _, part in parts])
+    likely = dict.fromkeys(span for (span, _), p in zip(parts, chances, strict=True) if p >= model.threshold)
+    return sorted(known + [(*s, "model") for s in likely], key=lambda x: (x[0], KINDS.index(x[2])))
 
 
 def find_secrets(
