@@ -71,3 +71,10 @@ CASES = {
 def test_report_matches_sql(spark, tables, name):
     fn, sql, ordered = CASES[name]
     assert_same_rows(fn(spark, tables), tables, sql, ordered=ordered)
+
+
+def test_products_come_in_the_promised_order(spark, tables):
+    prices = [r["price"] for r in cat.products_by_price(spark, tables).collect()]
+    assert prices == sorted(prices)
+    keys = [(r["product_category_id"], -r["price"]) for r in cat.products_by_category_price(spark, tables).collect()]
+    assert keys == sorted(keys)
