@@ -20,7 +20,7 @@ from ordersmith.llm.staging import stage
 
 LEAF = 256
 SHARD_ROWS = 8192
-QUERY_ROWS = 1024
+QUERY_ROWS = 8192
 SLACK = 1e-7
 #: Cosines this close may be equal but for rounding.
 TIE = 1e-12
@@ -43,19 +43,32 @@ class Tree(NamedTuple):
     beyond: np.ndarray
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times the power of two that brings its largest component near one.
+
+    No cosine changes, and squares of very large or small components stay in range.
+    """
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def directions(points: np.ndarray) -> np.ndarray:
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def halves(a: int, b: int) -> int:
     return (a + 1 + b) // 2
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray) -> Tree:
-    """Equal vectors become one point with the ids of them all in ascending order."""
+    """Vectors that are equal once ``scaled`` become one point with all their ids in ascending order."""
+    vectors = scaled(vectors)
     order = np.argsort(ids, kind="stable")
     keys = pd.Series([v.tobytes() for v in vectors[order]])
     group = keys.groupby(keys, sort=False).ngroup().to_numpy()
     by_point = np.argsort(group, kind="stable")
     starts = np.flatnonzero(np.diff(group[by_point], prepend=-1))
     points = vectors[order][by_point[starts]]
-    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    unit = directions(points)
     n = len(points)
     place, within, beyond = np.arange(n), np.zeros(n), np.zeros(n)
     todo = [(0, n)]
@@ -80,7 +93,7 @@ class Search:
 
     def __init__(self, tree: Tree, queries: np.ndarray, width: int, relax: float):
         self.tree, self.relax = tree, relax
-        self.unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        self.unit = directions(queries)
         self.near = np.full((len(queries), width), -np.inf)
         self.offered: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.visit(0, len(tree.unit), np.arange(len(queries)))
@@ -126,6 +139,7 @@ class Search:
 
 def nearest_in(tree: Tree, ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> pd.DataFrame:
     """Up to k nearest rows of a tree per query, without the query's own row."""
+    queries = scaled(queries)
     who, point = Search(tree, queries, k + 1, relax).found()
     parts = []
     for at in range(0, len(who), SCORED):
@@ -175,7 +189,7 @@ def index_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddi
     def build(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         tree = build_tree(part["vec_id"].to_numpy(), np.stack(part["vector"].to_numpy()))
         packed = io.BytesIO()
-        np.savez(packed, **tree._asdict())
+        np.savez(packed, **{name: x for name, x in tree._asdict().items() if name != "unit"})
         return pd.DataFrame({"size": [key[0]], "shard": [key[1]], "tree": [packed.getvalue()]})
 
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
@@ -210,7 +224,7 @@ def nearest_vectors(
         if trees.empty or part.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         with np.load(io.BytesIO(trees["tree"][0])) as packed:
-            tree = Tree(**packed)
+            tree = Tree(unit=directions(packed["points"]), **packed)
         vectors = np.stack(part["vector"].to_numpy())
         return nearest_in(tree, part["vec_id"].to_numpy(), vectors, k, relax)
 

@@ -4,7 +4,8 @@ A page's text nodes are grouped by their path of tags from the root.  Paths of a
 long texts with punctuation, paths of menus and teasers short ones without.  Both ratios are
 multiplied, smoothed over neighbouring nodes, so that a heading gains from the paragraphs below
 it, and every path with a sufficient share of the best path's value is content.  So are short
-blocks, such as a list's, between content blocks of the same part of the page.
+blocks, such as a list's, between content blocks of the same part of the page, and lists beside
+the last of these, unless they consist of links.
 """
 
 from __future__ import annotations
@@ -45,6 +46,20 @@ BESIDE = frozenset(
 )
 #: Of those around an article, the ones that may hold articles of their own: readers' comments.
 READERS = frozenset("comment comments disqus replies reply".split())
+#: Words that mark such an element whatever stands beside them, as in "user-comments" ...
+PLAIN = frozenset(
+    "advert adverts advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus gdpr "
+    "newsletter sidebar sponsored".split()
+)
+#: ... but for words that tell how the page is set up, as in "comments-open".
+SETTINGS = frozenset(
+    "allowed closed disabled enabled has hidden hide is no not off on open show to with without".split()
+)
+#: A marked element that holds nearly all text is the article's, unless this many characters of text
+#: lie outside and its mark is plain.
+OUTSIDE = 200
+#: Elements of lists and tables.
+LISTED = frozenset("li dt dd td th pre blockquote".split())
 #: Elements whose id names what their text is about.
 NAMED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that a new block inside a paragraph ends.
@@ -70,29 +85,37 @@ class Path(NamedTuple):
 
 class Place(NamedTuple):
     """Where a block lies: how many elements hold it, how many of these hold the block before it too,
-    and how many of them are the page's own (html and body)."""
+    how many of them are the page's own (html and body), and whether it is an item that isn't mostly links."""
 
     depth: int
     shared: int
     outer: int
+    item: bool = False
 
 
 class Marked:
     """An element that is marked as standing around an article, and what it holds."""
 
-    def __init__(self, above: Marked | None, readers: bool) -> None:
-        self.above, self.readers = above, readers
+    def __init__(self, above: Marked | None, marks: set[str]) -> None:
+        self.above = above
+        self.readers, self.plain = not READERS.isdisjoint(marks), not PLAIN.isdisjoint(marks)
         self.length = self.articles = 0
         self.dropped = False
 
 
-def marks_of(value: str) -> set[str]:
-    """The words in AROUND of those names in a class, id or role that consist of such words."""
+def marks_of(value: str, topic: bool = False) -> set[str]:
+    """The marking words of the names in a class, id or role.
+
+    A name that has other words too counts only for its plain marks, and not at all if it may be
+    the ``topic`` of a part of an article, like the id "cookies-explained".
+    """
     found: set[str] = set()
     for name in value.lower().split():
         words = set(MARK_WORDS.findall(name))
         if words <= AROUND | BESIDE:
             found |= words & AROUND
+        elif not topic and words.isdisjoint(SETTINGS):
+            found |= words & PLAIN
     return found
 
 
@@ -104,8 +127,8 @@ class TextNodes(HTMLParser):
         self.open: list[tuple[str, bool, Path, Marked]] = []
         self.apart = 0
         self.numbers: dict[tuple[int, str], int] = {}
-        self.marked = [Marked(None, False)]
-        self.shared = self.outer = 0
+        self.marked = [Marked(None, set())]
+        self.shared = self.outer = self.linked = 0
         self.pieces: list[tuple[Path, Place, list[tuple[Marked, str]]]] = []
         self.text: list[tuple[Marked, str]] = []
 
@@ -131,9 +154,10 @@ class TextNodes(HTMLParser):
         if self.apart or tag in ("html", "body", "main"):
             return above
         names = ("class", "role") if tag in NAMED else ("class", "id", "role")
-        marks = {x for k, v in attrs if v and k in names for x in marks_of(v)}
+        inside = any(name == "article" for name, *_ in self.open)
+        marks = {x for k, v in attrs if v and k in names for x in marks_of(v, inside and k == "id")}
         if marks:
-            self.marked.append(Marked(above, not READERS.isdisjoint(marks)))
+            self.marked.append(Marked(above, marks))
             return self.marked[-1]
         above.articles += tag == "article"
         return above
@@ -158,6 +182,8 @@ class TextNodes(HTMLParser):
         if not self.apart:
             self.text.append((self.around(), data))
             self.around().length += len(data.strip())
+            if any(name == "a" for name, *_ in self.open[-4:]):
+                self.linked += len(data.strip())
 
     def stands_apart(self, tag: str) -> bool:
         return tag in APART or tag == "header" and not self.path().article
@@ -183,22 +209,26 @@ class TextNodes(HTMLParser):
     def end_block(self) -> None:
         if self.text:
             depth = len(self.open)
-            self.pieces.append((self.path(), Place(depth, self.shared, self.outer), self.text))
-            self.shared, self.text = depth, []
+            mostly_links = 2 * self.linked > sum(len(text.strip()) for _, text in self.text)
+            item = not mostly_links and any(name in LISTED for name, *_ in self.open[-2:])
+            self.pieces.append((self.path(), Place(depth, self.shared, self.outer, item), self.text))
+            self.shared, self.text, self.linked = depth, [], 0
 
     def blocks(self) -> tuple[list[tuple[Path, str]], list[Place]]:
         """All blocks of text but those of marked elements, and their places.
 
         A marked element stays if it holds an article, or most of the page's text while no article
-        is outside of it: an advert or a thread can be longer than a short article.  Readers'
-        comments can be articles themselves, so for them only the second holds.
+        is outside of it: an advert or a thread can be longer than a short article, so a plain mark
+        counts as soon as some text is outside.  Readers' comments can be articles themselves, so
+        for them only the second holds.
         """
         page = self.marked[0]
         for x in reversed(self.marked[1:]):
             x.above.length += x.length
             x.above.articles += x.articles
         for x in self.marked[1:]:
-            most = 2 * x.length > page.length and x.articles == page.articles
+            outside = page.length - x.length
+            most = x.length > outside and x.articles == page.articles and not (x.plain and outside >= OUTSIDE)
             x.dropped = x.above.dropped or not (most or x.articles and not x.readers)
         blocks, places, shared = [], [], self.outer
         for path, place, pieces in self.pieces:
@@ -212,9 +242,11 @@ class TextNodes(HTMLParser):
 
 
 def with_those_between(content: list[bool], places: list[Place]) -> list[bool]:
-    """Content blocks, and all blocks between two of them that one part of the page holds.
+    """Content blocks, all blocks between two of them that one part of the page holds, and the lists
+    that follow the last one.
 
-    The closest element that holds both must lie within the body, or hold one of them directly.
+    The closest element that holds both must lie within the body, or hold one of them directly.  The
+    one that holds the last block directly must hold the lists, too.
     """
     kept, last, shared = content.copy(), None, 0
     for i, place in enumerate(places):
@@ -225,6 +257,8 @@ def with_those_between(content: list[bool], places: list[Place]) -> list[bool]:
                 if shared > place.outer or directly:
                     kept[last:i] = [True] * (i - last)
             last, shared = i, place.depth
+        elif last is not None and place.item and kept[i - 1] and shared >= places[last].depth - 1:
+            kept[i] = True
     return kept
 
 
@@ -277,14 +311,12 @@ def extract_text(pages: DataFrame, html: str = "html", share: float = 0.1) -> Da
 
     A tag path is content if its value is at least ``share`` of the page's best.  Null and empty
     pages, and pages without content, have an empty text.  Repeated rows give equal texts, and
-    input columns named text or n_chars are replaced.
+    input columns named text or n_chars, in any case, are replaced.  An empty table gives an empty one.
     """
 
     def extract(column: pa.Array) -> pa.Array:
         return pa.array([main_text(x.as_py(), share) for x in column], pa.string())
 
-    found = pages.withColumn("_text", F.arrow_udf(extract, "string")(F.col(html)))
-    kept = [c for c in pages.columns if c not in ("text", "n_chars")]
-    return found.select(
-        *kept, F.col("_text").alias("text"), F.length("_text").cast("long").alias("n_chars")
-    )
+    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("text", "n_chars")]
+    found = pages.select(*kept, F.arrow_udf(extract, "string")(F.col(f"`{html}`")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

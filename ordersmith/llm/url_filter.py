@@ -95,27 +95,31 @@ def key_table(spark: SparkSession, keys: list[str]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, block: list[str], allow: list[str], url: str = "url") -> DataFrame:
-    """Add host, path, rule and verdict to every row; input columns of these names are replaced.
+    """Add host, path, rule and verdict to every row; input columns of these names, in any case, are
+    replaced.
 
     A rule is a domain and the start of a path, like ``example.com/de/``; it fits the domain and
     all below it.  The longest fitting rule decides (``block`` if both lists hold it); without
     one, ``rule`` is null and the url, being unlisted, is allowed.  A null url, or one without
-    ``://``, has an empty host and path.  Repeated rows are judged alike.
+    ``://``, has an empty host and path.  Repeated rows are judged alike, and an empty table gives an
+    empty one.
     """
     lengths = sorted({len(x) - x.index("/") if "/" in x else 0 for x in (*block, *allow)})
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict") or c == url]
-    host, path = url_parts(F.col(url))
-    parsed = pages.select(*kept, host.alias("host"), path.alias("path"))
-    keyed = parsed.withColumn("_keys", rule_keys("host", "path", lengths))
-    universe = keyed.select(F.explode("_keys").alias("key"))
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    apart = max(map(len, pages.columns)) * "_"  # makes names that no input column has
+    its_host, its_path, keys, best = (apart + x for x in ("host", "path", "keys", "best"))
+    host, path = url_parts(F.col(f"`{url}`"))
+    parsed = pages.select(*(F.col(f"`{c}`") for c in kept), host.alias(its_host), path.alias(its_path))
+    keyed = parsed.withColumn(keys, rule_keys(its_host, its_path, lengths))
+    universe = keyed.select(F.explode(keys).alias("key"))
     hits = []
     for rank, (verdict, rules) in enumerate((("allow", allow), ("block", block))):
         cascade = build_cascade(universe, key_table(pages.sparkSession, rules))
-        hits.append(rated(F.filter("_keys", cascade.contains), verdict, rank))
-    return keyed.withColumn("_best", F.array_max(F.concat(*hits))).select(
-        *kept,
-        "host",
-        "path",
-        F.col("_best.rule").alias("rule"),
-        F.coalesce("_best.verdict", F.lit("allow")).alias("verdict"),
+        hits.append(rated(F.filter(keys, cascade.contains), verdict, rank))
+    return keyed.withColumn(best, F.array_max(F.concat(*hits))).select(
+        *(F.col(f"`{c}`") for c in kept),
+        F.col(its_host).alias("host"),
+        F.col(its_path).alias("path"),
+        F.col(f"{best}.rule").alias("rule"),
+        F.coalesce(f"{best}.verdict", F.lit("allow")).alias("verdict"),
     )
