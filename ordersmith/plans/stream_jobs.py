@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersmith import workspace
 from ordersmith.plans.feed_jobs import ORDER_FEED_INGEST_SQL
@@ -70,5 +73,29 @@ def order_feed_stream_status_counts(spark: SparkSession, root: str) -> DataFrame
     return fs.latest_counts(spark, store)
 
 
-# The streamed orders table equals the batch ingest of the same feed.
+def orders_feed_log_compact(spark: SparkSession, root: str, fold_after: Sequence[int] | None = None) -> DataFrame:
+    """The orders table after folding the streamed message log into it at the given feed offsets.
+
+    The feed arrives in as many deliveries as there are folds, the last one with all that is left.  By
+    default the first fold comes halfway.
+    """
+    feed = read_table(spark, root, "order_feed")
+    orders = read_table(spark, root, "retail_orders")
+    if fold_after is None:
+        half = feed.agg(F.percentile_approx("feed_offset", 0.5)).first()[0]
+        fold_after = [] if half is None else [half]
+    store = fs.FeedStore(workspace.new_folder(spark, "order-feed-log"))
+    arrivals = workspace.new_folder(spark, "order-feed-arrivals")
+    offset, bounds = F.col("feed_offset"), sorted(fold_after)
+    for after, until in zip([None, *bounds], [*bounds, None], strict=True):
+        delivered = feed if after is None else feed.where(offset > after)
+        delivered = delivered if until is None else delivered.where(offset <= until)
+        delivered.write.mode("append").parquet(arrivals)
+        _run_to_end(*fs.start_orders_ingest(fs.feed_file_stream(spark, arrivals), store))
+        fs.fold_orders(spark, store, orders)
+    return fs.folded_orders(spark, store)
+
+
+# The streamed orders table equals the batch ingest of the same feed, with or without folds.
 ORDER_FEED_STREAM_INGEST_SQL = ORDER_FEED_INGEST_SQL
+ORDERS_FEED_LOG_COMPACT_SQL = ORDER_FEED_INGEST_SQL

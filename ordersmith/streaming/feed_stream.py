@@ -8,6 +8,7 @@ sink, which commits each micro-batch exactly once.  The ingest keeps no state: r
 takes the earliest copy of each message text and the latest message of each order, so the orders
 table is what the batch ingest computes from the same feed, whatever order messages came in.
 
+:func:`fold_orders` writes the orders table with every message logged so far as a new version.
 :func:`compact_log` writes the earliest copies of all logged texts as a new base.  The log is
 partitioned by the day of writing, and later reads take the base and only the days from the
 base's last one on.  A row in both counts once, as any redelivery does.
@@ -16,7 +17,7 @@ Status counting drops repeated texts with ``dropDuplicates`` (state in the check
 keeps a running count per order day and status; messages arriving days late still update
 their day.  Each batch publishes the complete (small) result as a new version.
 
-Versions (bases and counts) are new folders.  One counts once a row that names it is appended to
+Versions (bases, orders and counts) are new folders.  One counts once a row that names it is appended to
 the list of versions, so a job that stops halfway leaves the previous version in force.
 """
 
@@ -33,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from ordersmith.functions.text import standard_status
 from ordersmith.operators.feed import first_deliveries, latest_per_order, upsert_orders
-from ordersmith.sources.catalog import ORDER_FEED
+from ordersmith.sources.catalog import ORDER_FEED, RETAIL_ORDERS
 from ordersmith.sources.feed import parse_feed
 
 MESSAGE_SCHEMA = (
@@ -68,6 +69,10 @@ class FeedStore:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def orders(self) -> str:
+        return f"{self.root}/orders"
+
     @property
     def bases(self) -> str:
         return f"{self.root}/bases"
@@ -159,6 +164,24 @@ def compact_log(spark: SparkSession, store: FeedStore) -> bool:
     return True
 
 
+def fold_orders(spark: SparkSession, store: FeedStore, orders: DataFrame) -> None:
+    """Write ``orders`` with every message logged so far as the next version of the orders table.
+
+    Readers keep the old version until the new one is complete.  The earliest copy of each message
+    text stays in the log's base, so a copy that is delivered after a fold counts as it would have
+    without one, and a fold that stops halfway is simply done again.
+    """
+    compact_log(spark, store)
+    last = latest_version(spark, store.orders)
+    publish_version(current_orders(spark, store, orders), store.orders, last[0] + 1 if last else 0)
+
+
+def folded_orders(spark: SparkSession, store: FeedStore) -> DataFrame:
+    """The orders table as the last fold left it."""
+    last = latest_version(spark, store.orders)
+    return no_rows(spark, RETAIL_ORDERS) if last is None else spark.read.schema(RETAIL_ORDERS).parquet(last[1])
+
+
 def status_counts_stream(feed: DataFrame) -> DataFrame:
     """Running count of messages per order day and standard status, each text counted once."""
     valid = parse_feed(feed).valid
