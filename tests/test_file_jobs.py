@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordersmith.plans import file_jobs as fj
-from ordersmith.sinks.files import AvroUnavailable, write_csv
+from ordersmith.sinks.files import AvroUnavailable, read_avro, write_avro, write_csv
 from ordersmith.sources import files as src
 from ordersmith.sources.catalog import read_table
 from tests.oracle import assert_same_rows
@@ -104,6 +106,32 @@ def test_price_labels_from_headed_csv(spark):
     assert out == ["Rug|1000.01", 'Lamp, "big"|1299.50', "Tub|2000.00"]
 
 
+def test_avro_keeps_every_value(spark):
+    # Made-up rows for the test: extreme numbers, quotes, line breaks, Unicode, empty text and nulls.
+    rows = [
+        (2**63 - 1, -(2**31), "a\n\"b\"\r\\", True, 0.1, 1.5),
+        (-(2**63), 2**31 - 1, " \u0141\u00f3d\u017a \U0001f600\u2028\x00", False, -1e300, -0.25),
+        (-65, 64, "", None, float("inf"), None),
+        (None,) * 6,
+    ]
+    schema = "a bigint, b int, c string, d boolean, e double, f float"
+    for frame, expected in ((spark.createDataFrame(rows * 50, schema), rows * 50), (spark.range(0).selectExpr("id as a"), [])):
+        path = tempfile.mkdtemp(prefix="avro-") + "/out"
+        write_avro(spark, frame, path)
+        kinds = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+        assert Counter(tuple(r) for r in read_avro(spark, path, kinds).collect()) == Counter(expected)
+
+
+def test_avro_names_the_columns_it_cannot_write(spark):
+    frame = spark.sql("SELECT 1L AS id, date'2014-01-01' AS day")
+    with pytest.raises(AvroUnavailable, match="day date.*spark-avro"):
+        write_avro(spark, frame, tempfile.mkdtemp(prefix="avro-") + "/out")
+
+
+def test_avro_export(spark, tables):
+    assert_same_rows(fj.orders_avro_export(spark, tables), tables, fj.ORDERS_AS_STORED_SQL)
+
+
 def test_avro_export_or_clear_error(spark, tables):
     try:
         df = fj.orders_avro_export(spark, tables)
