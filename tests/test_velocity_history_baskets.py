@@ -126,3 +126,8 @@ def test_bought_together_with_a_very_large_order(spark, monkeypatch, part_items)
     for (a, b), x in found.items():
         assert x["share_of_a"] == counts[a, b] / held[a] and x["share_of_b"] == counts[a, b] / held[b]
         assert x["lift"] == pytest.approx(counts[a, b] * len(orders) / (held[a] * held[b]))
+
+
+def test_bought_together_gathers_the_lines_once(spark, data_root):
+    found = join_reports.products_bought_together(spark, f"{data_root}/sf0.001")
+    assert "order_item_order_id" not in found._jdf.queryExecution().executedPlan().toString()
