@@ -64,7 +64,7 @@ def dated_purchases(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "order_lines").select(
         F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id")
     )
-    return lines.join(orders.where("customer_id is not null and day is not null"), "order_id").distinct()
+    return lines.join(orders.where("customer_id is not null and day is not null"), "order_id")
 
 
 def product_recommendations(

@@ -80,6 +80,25 @@ def test_recommendations_follow_what_a_customer_bought(spark):
     assert np.mean([r["product_id"] // 30 == r["customer_id"] % 2 for r in found]) > 0.95
 
 
+def test_recommendations_are_the_best_of_all_products(spark):
+    """Products of very uneven popularity, each scored for each customer without leaving any out."""
+    draw = np.random.default_rng(4)
+    rows = {(int(o) % 60, int(o), int(p)) for o in range(400) for p in draw.zipf(1.4, 5) % 80}
+    frame = spark.createDataFrame(sorted(rows), "customer_id long, order_id long, product_id long")
+    gains = {(r["product_id"], r["other_id"]): r["gain"] for r in recommendations.companions(frame).collect()}
+    own: dict[int, set[int]] = {}
+    for customer, _, product in rows:
+        own.setdefault(customer, set()).add(product)
+    products = set().union(*own.values())
+    owners = {p: sum(p in bought for bought in own.values()) for p in products}
+    found = {(r["customer_id"], r["rank"]): r["score"] for r in recommendations.recommend(frame, 4).collect()}
+    for customer, bought in own.items():
+        scores = [
+            owners[p] / len(own) * (1 + sum(gains.get((q, p), 0) for q in bought) / len(bought)) for p in products - bought
+        ]
+        assert [found[customer, i] for i in range(1, 5)] == pytest.approx(sorted(scores, reverse=True)[:4])
+
+
 def test_differences_of_two_tables(spark):
     schema = "sno long, name string"
     one = spark.createDataFrame([(1, "a"), (2, None), (3, "\u00e9"), (4, "x"), (5, None)], schema)
