@@ -110,26 +110,30 @@ def write_avro(spark: SparkSession, df: DataFrame, path: str) -> None:
     # An Avro file is a header and blocks of records, each followed by the file's 16-byte marker.
     marker = uuid.uuid4().hex[:16]
     blocks = df.mapInArrow(avro_blocks(df.dtypes), "block binary")
-    blocks.select(F.col("block").cast("string")).write.option("lineSep", marker).option("compression", "none").text(path)
+    # Only the first file of a partition gets the header, so no session setting may start a second one.
+    options = {"lineSep": marker, "compression": "none", "maxRecordsPerFile": 0}
+    blocks.select(F.col("block").cast("string")).write.options(**options).text(path)
 
 
-def avro_long(number: int) -> bytes:
-    """A whole number as Avro writes it: small ones, of either sign, take few bytes."""
-    rest, out = (number << 1) ^ (number >> 63), bytearray()
-    while rest > 127:
-        out.append(rest & 127 | 128)
-        rest >>= 7
-    out.append(rest)
-    return bytes(out)
+def avro_blocks(columns: Sequence[tuple[str, str]]) -> Callable[[Iterator], Iterator]:
+    """Turns a partition's rows into the header and blocks of one Avro file, without the markers.
 
+    The result holds all the code it needs, so it also runs on executors that lack this package.
+    """
 
-def avro_text(text: str | bytes) -> bytes:
-    data = text.encode() if isinstance(text, str) else text
-    return avro_long(len(data)) + data
+    def avro_long(number: int) -> bytes:
+        """A whole number as Avro writes it: small ones, of either sign, take few bytes."""
+        rest, out = (number << 1) ^ (number >> 63), bytearray()
+        while rest > 127:
+            out.append(rest & 127 | 128)
+            rest >>= 7
+        out.append(rest)
+        return bytes(out)
 
+    def avro_text(text: str | bytes) -> bytes:
+        data = text.encode() if isinstance(text, str) else text
+        return avro_long(len(data)) + data
 
-def avro_blocks(columns: Sequence[tuple[str, str]]) -> Callable[[Iterator], Iterator]:
-    """Turns a partition's rows into the header and blocks of one Avro file, without the markers."""
     fields = [{"name": name, "type": ["null", AVRO_TYPES[kind]]} for name, kind in columns]
     schema = json.dumps({"type": "record", "name": "row", "fields": fields})
     header = b"Obj\x01" + avro_long(2) + b"".join(map(avro_text, ("avro.schema", schema, "avro.codec", "null"))) + b"\0"

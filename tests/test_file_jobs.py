@@ -1,14 +1,17 @@
 """Round trips through files: the rows read back equal the rows computed or stored."""
 
 import os
+import subprocess
+import sys
 import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.cloudpickle import dumps
 from pyspark.sql import functions as F
 
 from ordersmith.plans import file_jobs as fj
-from ordersmith.sinks.files import AvroUnavailable, read_avro, write_avro, write_csv
+from ordersmith.sinks.files import AvroUnavailable, avro_blocks, read_avro, write_avro, write_csv
 from ordersmith.sources import files as src
 from ordersmith.sources.catalog import read_table
 from tests.oracle import assert_same_rows
@@ -122,6 +125,35 @@ def test_avro_keeps_every_value(spark):
         assert Counter(tuple(r) for r in read_avro(spark, path, kinds).collect()) == Counter(expected)
 
 
+def test_avro_is_written_on_executors_without_this_package():
+    worker = (
+        "import pickle, sys, pyarrow as pa\n"
+        "blocks = pickle.load(sys.stdin.buffer)\n"
+        "rows = pa.RecordBatch.from_pydict({'id': [1, None], 'name': ['a', '']})\n"
+        "header, block = [b.column(0)[0].as_py() for b in blocks(iter([rows]))]\n"
+        "print(block.hex(' '))\n"
+        "try:\n"
+        "    import ordersmith\n"
+        "except ModuleNotFoundError:\n"
+        "    print('alone')\n"
+    )
+    sent = dumps(avro_blocks([("id", "bigint"), ("name", "string")]))
+    # -I leaves out the current folder and PYTHONPATH, where the package would be found.
+    done = subprocess.run([sys.executable, "-I", "-c", worker], input=sent, capture_output=True, timeout=60)
+    # Two rows in 8 bytes: 1 and "a", then a null and an empty text.
+    assert done.stdout.decode().splitlines() == ["04 10 02 02 02 02 61 00 02 00", "alone"], done.stderr.decode()
+
+
+def test_avro_files_stay_whole_if_the_session_limits_rows_per_file(spark):
+    path = tempfile.mkdtemp(prefix="avro-") + "/out"
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        write_avro(spark, spark.range(50), path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted(r.id for r in read_avro(spark, path, "id bigint").collect()) == list(range(50))
+
+
 def test_avro_names_the_columns_it_cannot_write(spark):
     frame = spark.sql("SELECT 1L AS id, date'2014-01-01' AS day")
     with pytest.raises(AvroUnavailable, match="day date.*spark-avro"):
