@@ -82,9 +82,10 @@ def sales_fact_table(
     ).distinct()
     products = read_table(spark, root, "products").select("product_id", "product_category_id", "product_name")
     columns = [c.split()[0] for c in SALES.split(", ")]
+    # a catalogue too large to broadcast moves all lines, so it comes first, while they are still narrow
     sales = (
-        sold.join(orders, F.col("order_item_order_id") == F.col("order_id"))
-        .join(products, F.col("order_item_product_id") == F.col("product_id"), "left")
+        sold.join(products, F.col("order_item_product_id") == F.col("product_id"), "left")
+        .join(orders, F.col("order_item_order_id") == F.col("order_id"))
         .select(*columns)
     )
     sinks.write_month_partitions(sales, path, "order_month")

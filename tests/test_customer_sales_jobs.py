@@ -6,6 +6,7 @@ import pytest
 from ordersmith.operators import customers, recommendations
 from ordersmith.operators.compare import table_differences
 from ordersmith.plans import customer_jobs, sales_jobs, stream_jobs
+from ordersmith.sources.catalog import SCHEMAS, table_path
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -22,6 +23,40 @@ def test_matches_sql(spark, tables, name):
     assert_same_rows(job(spark, tables), tables, sql)
 
 
+def test_sales_look_up_products_before_lines_get_wide(spark, tmp_path, monkeypatch):
+    """Rows made up for the test: repeated, with unknown products, customers, times and orders."""
+    line = (1, 1, 5, 2, 9.99, 5.0)
+    tables = {
+        "order_lines": [line, line, (2, 1, 6, 1, None, None), (3, 2, 5, 1, 1.0, 1.0), (4, 9, 5, 1, 1.0, 1.0)],
+        "retail_orders": [(1, "2014-03-01", 7, "CLOSED"), (1, "2014-03-01", 7, "CLOSED"), (2, "soon", None, None)],
+        "shoppers": [(7, "Ann", "Lee", None, None, None, "Bonn", None, None)],
+        "products": [(5, 3, "Kite", None, "5.0", None)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+    plans = []
+    write = sales_jobs.sinks.write_month_partitions
+
+    def noted(sales, *where):
+        plans.append(sales._jdf.queryExecution().optimizedPlan().toString())
+        write(sales, *where)
+
+    monkeypatch.setattr(sales_jobs.sinks, "write_month_partitions", noted)
+    quarantine = str(tmp_path / "unknown")
+    sales = sales_jobs.sales_fact_table(spark, str(tmp_path), quarantine=quarantine)
+    found = sales.select(
+        "order_item_id", "order_month", "order_status", "customer_city", "product_name", "order_item_subtotal"
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "2014-03", "CLOSED", "Bonn", "Kite", 9.99),
+        (2, "2014-03", "CLOSED", "Bonn", None, None),
+        (3, None, "UNKNOWN", None, "Kite", 1.0),
+    ]
+    assert [r["order_item_id"] for r in spark.read.parquet(quarantine).collect()] == [4]
+    # a plan lists each join before the joins that feed it
+    assert plans[0].index("Join Inner, (order_item_order_id") < plans[0].index("Join LeftOuter, (order_item_product_id")
+
+
 def test_segments_are_separate(spark, tables):
     rows = customer_jobs.customer_segments(spark, tables).collect()
     values = np.log1p([[r["recency_days"], r["finished_orders"], max(r["revenue"], 0)] for r in rows])
