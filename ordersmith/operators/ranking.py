order_items_ranked_within_order: move lines only once

Symptom: The job writes and reads several times as much shuffle data as its input.
Evidence: Lines were moved twice to drop copies, once for the search for very large orders and once for the ranking, then again by order for the ranking itself.
Fix: The search counts stored lines. Copies are neighbours in the order that ranks them, so they are dropped there. Only very large orders still have their copies dropped first. Lines without an order are no longer lost when there are more of them than a very large order has.
Effect: at 1 GB of input CPU 477 -> 252 s, shuffle 2.12 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1772 -> 750 s, shuffle 12.86 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 1.97 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 652 -> 443 s, shuffle 2.00 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.86 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -17,12 +17,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordersmith.operators.running import cuts_up_to, range_count
 
 
+def _number(df: DataFrame, window: WindowSpec, out: str) -> DataFrame:
+    return df.withColumn(out, F.row_number().over(window))
+
+
+def _number_once(df: DataFrame, window: WindowSpec, out: str) -> DataFrame:
+    """Copies are neighbours in the window and share a rank, which is the row number of the first."""
+    ranked = df.select(
+        "*",
+        F.dense_rank().over(window).alias(out),
+        (F.rank().over(window) == F.row_number().over(window)).alias("_first"),
+    )
+    return ranked.where("_first").drop("_first")
+
+
 def row_number_within(
     df: DataFrame,
     group: str,
@@ -32,6 +46,7 @@ def row_number_within(
     ranges: int | None = None,
     sample_per_range: int = 100,
     max_hot_groups: int = 10_000,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """``df`` with ``out``: 1-based position of each row within its ``group``.
 
@@ -39,17 +54,23 @@ def row_number_within(
     order through the keys themselves (a negated value, a null flag before it).  With
     ``hot_rows=None`` every group is numbered by the plain window (no hot-group handling).
     ``ranges`` is by default the session's number of shuffle partitions.
+
+    With ``drop_copies``, rows that repeat exactly are kept and numbered once, as after a
+    ``distinct`` but without moving the rows for it.  ``group`` and ``keys`` must then differ
+    between different rows.
     """
     ranges = ranges or range_count(df)
     order = [k.asc_nulls_first() for k in keys]
     plain = Window.partitionBy(group).orderBy(*order)
+    number = _number_once if drop_copies else _number
     if hot_rows is None:
-        return df.withColumn(out, F.row_number().over(plain))
+        return number(df, plain, out)
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows"))
-    hot_sizes = sizes.where(F.col("_group_rows") > hot_rows)
+    # rows without a group are always numbered by the plain window
+    hot_sizes = sizes.where(F.col(group).isNotNull() & (F.col("_group_rows") > hot_rows))
     found = hot_sizes.limit(max_hot_groups + 1).collect()
     if not found:
-        return df.withColumn(out, F.row_number().over(plain))
+        return number(df, plain, out)
 
     if len(found) <= max_hot_groups:
         is_hot = F.col(group).isin([r[0] for r in found])
@@ -57,12 +78,14 @@ def row_number_within(
         hot = df.where(is_hot)
         stride = F.lit(max(1, sum(r[1] for r in found) // (ranges * sample_per_range)))
     else:
-        sized = df.join(sizes, group)
-        normal = sized.where(F.col("_group_rows") <= hot_rows).drop("_group_rows")
+        sized = df.join(sizes, group, "left")
+        normal = sized.where(F.coalesce("_group_rows", F.lit(0)) <= hot_rows).drop("_group_rows")
         hot = sized.where(F.col("_group_rows") > hot_rows).drop("_group_rows")
         every = F.greatest(F.lit(1), F.floor(F.sum("_group_rows") / F.lit(ranges * sample_per_range)))
         stride = hot_sizes.agg(every.cast("bigint")).scalar()
-    ranked = normal.withColumn(out, F.row_number().over(plain))
+    ranked = number(normal, plain, out)
+    if drop_copies:
+        hot = hot.distinct()
 
     key = F.struct(F.col(group), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     # Keep about `sample_per_range` rows per range, picked by a hash of the row itself.

@@ -141,12 +141,13 @@ def order_items_ranked_within_order(
     """
     lines = _lines(spark, root).select(
         "order_item_order_id", "order_item_id", "order_item_subtotal"
-    ).distinct()
+    )
     subtotal = F.col("order_item_subtotal")
     keys = [subtotal.isNull(), -subtotal, F.col("order_item_id")]
-    return row_number_within(lines, "order_item_order_id", keys, "position", hot_rows).select(
-        "order_item_order_id", "order_item_id", "order_item_subtotal", "position"
-    )
+    ranked = row_number_within(lines, "order_item_order_id", keys, "position", hot_rows, drop_copies=True)
+    # adding 0 turns a stored -0 into 0
+    amount = (subtotal + F.lit(0).cast("float")).alias("order_item_subtotal")
+    return ranked.select("order_item_order_id", "order_item_id", amount, "position")
 
 
 def lines_above_subtotal(spark: SparkSession, root: str, threshold: float = 1000) -> DataFrame:

@@ -97,6 +97,28 @@ def test_ranking_spreads_hot_order_and_stays_exact(spark, skewed, hot_rows):
     assert sorted(r.position for r in hot) == list(range(1, len(hot) + 1))
 
 
+@pytest.mark.parametrize("hot_rows", [100, 2, None])
+def test_ranking_of_odd_lines(spark, tmp_path, hot_rows):
+    """Made-up copies, missing ids and amounts that are null, not finite or -0."""
+    inf, nan = float("inf"), float("nan")
+    stored = [
+        (1, 1, -0.0), (2, 1, 0.0), (2, 1, -0.0), (3, 1, nan), (3, 1, nan), (4, 1, None), (4, 1, None), (5, 1, inf),
+        (7, 1, -inf), (5, 2, -1.5), (5, 2, -1.5), (6, None, 2.0), (None, None, 2.0), (None, None, 2.0),
+    ]
+    lines = spark.createDataFrame([(i, order, 5, 1, x, 1.0) for i, order, x in stored], SCHEMAS["order_lines"])
+    lines.write.parquet(table_path(str(tmp_path), "order_lines"))
+    df = line_reports.order_items_ranked_within_order(spark, str(tmp_path), hot_rows=hot_rows)
+    assert sorted(str(tuple(r)) for r in df.collect()) == [
+        "(1, 1, 0.0, 2)", "(1, 2, 0.0, 3)", "(1, 3, nan, 5)", "(1, 4, None, 6)", "(1, 5, inf, 1)", "(1, 7, -inf, 4)",
+        "(2, 5, -1.5, 1)", "(None, 6, 2.0, 2)", "(None, None, 2.0, 1)",
+    ]
+
+
+def test_ranking_moves_lines_once(spark, skewed):
+    df = line_reports.order_items_ranked_within_order(spark, skewed[0])
+    assert df._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_ranking_all_orders_through_hot_path(spark, tables):
     from tests.oracle import assert_same_rows
 
