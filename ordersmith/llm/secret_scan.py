op1_secret_scan: search and score less text twice

Symptom: The scan for secrets spends most of its time on Python CPU, far more than one pass of the patterns over the text needs.
Evidence: A profile showed three costs besides finding long runs: a second search of the whole text for hexadecimal runs, the network's pass over blanked surroundings, and repeated lower-casing.
Fix: Access keys and hexadecimal runs are looked for only within the long runs found anyway. The pass without surroundings leaves out the blanks that change no response, and texts are lower-cased once for each check.
Effect: at 0.6 GB of input CPU 801 -> 578 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5358 -> 3818 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 17.58 -> 17.58 GB, longest task 79 -> 54 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 330 -> 278 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,14 +45,23 @@ SYMBOLS, WIDTH, FILTERS = 96, 5, 24
 Span = tuple[int, int, str]
 
 
-def known_secrets(text: str) -> list[Span]:
-    """Start, end and kind of each pattern's matches, by start, then kind."""
+def may_assign(text: str) -> bool:
     lower = text.lower()
+    return any(x in lower for x in ASSIGNED)
+
+
+def known_secrets(text: str, runs: list[tuple[int, int]] | None = None) -> list[Span]:
+    """Start, end and kind of each pattern's matches, by start, then kind.
+
+    ``runs`` are the text's ``candidates``, if already found.  Access keys and hexadecimal runs are
+    long enough to lie within one, so only assignments are looked for in the whole text.
+    """
+    runs = candidates(text) if runs is None else runs
+    assigned = [(0, len(text))] if may_assign(text) else []
     spans = []
     for kind, (pattern, group, least) in zip(KINDS, PATTERNS, strict=False):
-        if kind == "assign" and not any(x in lower for x in ASSIGNED):
-            continue
-        spans += [(*m.span(), kind) for m in pattern.finditer(text) if len(m[group]) >= least]
+        for place in assigned if kind == "assign" else runs:
+            spans += [(*m.span(), kind) for m in pattern.finditer(text, *place) if len(m[group]) >= least]
     return sorted(spans, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
@@ -85,7 +94,7 @@ def as_symbols(windows: list[str]) -> np.ndarray:
     return np.where((codes >= 32) & (codes < 127), codes.astype(np.int64) - 31, 0)
 
 
-def blank_surroundings(symbols: np.ndarray, rows: np.ndarray | slice) -> None:
+def blank_surroundings(symbols: np.ndarray, rows: np.ndarray) -> None:
     symbols[rows, :AROUND] = symbols[rows, -AROUND:] = 1
 
 
@@ -98,17 +107,23 @@ class SecretModel(NamedTuple):
     scale: tuple[float, float]
     threshold: float
 
+    def filtered(self, symbols: np.ndarray) -> np.ndarray:
+        """Each filter's response, without its bias, at each place of a window."""
+        places = symbols.shape[1] - WIDTH + 1
+        total = self.filters[0].take(symbols[:, :places], axis=0)
+        for i in range(1, WIDTH):
+            total += self.filters[i].take(symbols[:, i : i + places], axis=0)
+        return total
+
     def responses(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's greatest response in a window, and where it is."""
-        places = WINDOW - WIDTH + 1
-        total = np.zeros((len(symbols), places, self.filters.shape[2]), np.float32)
-        for i in range(WIDTH):
-            total += self.filters[i][symbols[:, i : i + places]]
+        total = self.filtered(symbols)
         at = total.argmax(axis=1)
         return np.take_along_axis(total, at[:, None], axis=1)[:, 0] + self.bias, at
 
     def raw(self, symbols: np.ndarray) -> np.ndarray:
-        return np.maximum(self.responses(symbols)[0], 0) @ self.weights[:-1] + self.weights[-1]
+        greatest = self.filtered(symbols).max(axis=1) + self.bias
+        return np.maximum(greatest, 0) @ self.weights[:-1] + self.weights[-1]
 
     def scores(self, windows: list[str]) -> np.ndarray:
         """Scores with the surroundings or without them, whichever is higher: a path before a key
@@ -116,9 +131,10 @@ class SecretModel(NamedTuple):
         parts = [np.zeros(0)]
         for at in range(0, len(windows), 512):
             symbols = as_symbols(windows[at : at + 512])
-            around = self.raw(symbols)
-            blank_surroundings(symbols, slice(None))
-            parts.append(np.maximum(around, self.raw(symbols)))
+            # one filter's width of blanks on each side gives the same greatest responses as more of them
+            alone = symbols[:, AROUND - WIDTH : WIDTH - AROUND].copy()
+            alone[:, :WIDTH] = alone[:, -WIDTH:] = 1
+            parts.append(np.maximum(self.raw(symbols), self.raw(alone)))
         return np.concatenate(parts)
 
     def probability(self, windows: list[str]) -> np.ndarray:
@@ -194,7 +210,7 @@ def calibrated(
 def without_names(text: str) -> str:
     """The text with blanks for the words that give away an assigned secret, as those are known already."""
     pattern, value, least = PATTERNS[0]
-    if not any(x in text.lower() for x in ASSIGNED):
+    if not may_assign(text):
         return text
     return pattern.sub(
         lambda m: " " * (m.start(value) - m.start()) + m[value] if len(m[value]) >= least else m[0], text
@@ -207,8 +223,9 @@ def labelled_windows(texts: pa.Array) -> pa.Array:
     for x in texts:
         whole = x.as_py() or ""
         text = without_names(whole)
-        parts = [part for span in candidates(text) for part in pieces(*span)]
-        known = known_secrets(whole) if parts else []
+        spans = candidates(text)
+        parts = [part for span in spans for part in pieces(*span)]
+        known = known_secrets(whole, spans if text == whole else candidates(whole)) if parts else []
         marks = zip(parts, overlapping(parts, known), strict=True)
         rows.append([{"window": window(text, *s), "secret": secret} for s, secret in marks])
     return pa.array(rows, pa.list_(pa.struct([("window", pa.string()), ("secret", pa.bool_())])))
@@ -250,10 +267,10 @@ def train_on(
 
 def secret_spans(text: str, model: SecretModel | None) -> list[Span]:
     """Known secrets, and the candidates of which any piece is likely to be one."""
-    known = known_secrets(text)
+    spans = candidates(text)
+    known = known_secrets(text, spans)
     if model is None:
         return known
-    spans = candidates(text)
     others = [s for s, secret in zip(spans, overlapping(spans, known), strict=True) if not secret]
     parts = [(span, part) for span in others for part in pieces(*span)]
     chances = model.probability([window(text, *part) for _, part in parts])
